@@ -13,7 +13,7 @@ _KEY = "location, separator, header"
 _REQUESTS = r"""
 parsed0 AS (
   SELECT request_seq, request_id, submitted_at, body,
-         coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS parse_ok
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS parse_ok
   FROM profile_requests
 ),
 parsed AS (

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CORRUPT = "_corrupt_record"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
 # Every leaf is read as text: Spark's JSON reader renders a non-string token
 # (a JSON boolean, say) as its raw text, so ``skipFirstRow`` arrives as
 # "true" whether it was sent as a boolean or as a string.
@@ -24,6 +27,7 @@ REQUEST_BODY_SCHEMA = T.StructType(
             ),
         ),
         T.StructField("info", T.StructType([T.StructField("objectName", T.StringType())])),
+        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -47,6 +51,16 @@ def text_to_boolean(text: Column) -> Column:
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
+def is_json_object(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is one well-formed JSON object.
+
+    ``parsed`` is ``from_json(text, schema-with-corrupt-record)``: the
+    corrupt-record field catches truncated text and raw control characters,
+    ``json_object_keys`` rejects arrays, scalars and empty text.
+    """
+    return F.coalesce(F.json_object_keys(text).isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+
+
 def parse_profile_requests(requests: DataFrame) -> DataFrame:
     """Parse each submitted body into typed request fields.
 
@@ -54,8 +68,8 @@ def parse_profile_requests(requests: DataFrame) -> DataFrame:
     fields are then null.  The parse is a pure per-row projection, so it
     runs inside the scan's codegen stage with no shuffle.
     """
-    is_object = F.json_object_keys("body").isNotNull()
-    parsed = F.from_json("body", REQUEST_BODY_SCHEMA)
+    parsed = F.from_json("body", REQUEST_BODY_SCHEMA, JSON_OPTIONS)
+    is_object = is_json_object(F.col("body"), parsed)
 
     def field(c: Column) -> Column:
         return F.when(is_object, c)
