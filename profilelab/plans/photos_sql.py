@@ -62,3 +62,5 @@ WHERE photoid NOT IN (SELECT file_name FROM files) GROUP BY photoid
 UNLISTED_IMAGE_FILES_SQL = _PARSED + """
 SELECT path, file_name FROM files WHERE file_name NOT IN (SELECT photoid FROM manifest)
 """
+
+STREAM_LABEL_COUNTS_SQL = _PARSED + "SELECT label AS label_name, count(*)::BIGINT AS n_records FROM kept GROUP BY label"

@@ -62,6 +62,7 @@ class ProfilingJob:
     requests: DataFrame
     lines: DataFrame
     tables: Mapping[str, DataFrame]
+    source_list: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "ProfilingJob":
@@ -97,6 +98,9 @@ class ProfilingJob:
 
     @cached_property
     def sources(self) -> DataFrame:
+        """``kind, location, separator, header`` of every source to profile."""
+        if self.source_list is not None:
+            return self.source_list.select("kind", *SOURCE_KEY).distinct()
         return accepted_sources(self.validated)
 
     # -- delimited sources -------------------------------------------------

@@ -290,3 +290,58 @@ PROFILE_BUSINESSES_SQL = (
     )
     + ")"
 )
+
+
+_SUBMISSIONS = r"""
+checked AS (
+  SELECT request_id, request_seq, kind, location,
+    CASE WHEN kind = 'delimited' THEN field_separator ELSE '' END AS separator,
+    coalesce(skip_first_row, false) AS header,
+    CASE
+      WHEN NOT parse_ok OR location IS NULL THEN 'malformed'
+      WHEN kind IS NULL THEN 'unknown_type'
+      WHEN kind = 'delimited' AND location NOT IN (SELECT path FROM source_lines) THEN 'missing_source'
+      WHEN kind = 'parquet' AND location <> 'tables/businesses' THEN 'missing_source'
+      WHEN kind = 'delimited' AND (field_separator IS NULL OR length(field_separator) <> 1) THEN 'bad_separator'
+      ELSE 'accepted'
+    END AS status
+  FROM (SELECT *, CASE WHEN lower(type) = 'delimited' THEN 'delimited'
+                       WHEN lower(type) IN ('parquet', 'columnar') THEN 'parquet' END AS kind FROM parsed)
+),
+standing AS (
+  SELECT c.*, m.latest_seq FROM checked c
+  JOIN (SELECT request_id, max(request_seq) FILTER (WHERE status = 'accepted') AS seq, max(request_seq) AS latest_seq
+        FROM checked GROUP BY request_id) m
+    ON c.request_id = m.request_id AND c.request_seq = m.seq
+)
+"""
+
+REPORT_STORE_STATE_SQL = (
+    _PREFIX.replace(
+        "sources AS (SELECT DISTINCT kind, location, separator, header FROM validated WHERE status = 'accepted')",
+        _SUBMISSIONS.strip() + ",\nsources AS (SELECT DISTINCT kind, location, separator, header FROM standing)",
+    )
+    + """SELECT s.request_id, s.request_seq, s.location, s.separator, s.header, sh.row_count, sh.column_count,
+       s.request_seq = s.latest_seq AS standing_is_latest
+    FROM standing s JOIN shape sh USING (location, separator, header)"""
+)
+
+PROFILE_REQUEST_BACKLOG_SQL = _q(
+    """SELECT v.request_id, v.status, v.object_name,
+       CASE WHEN v.status = 'accepted' THEN sh.row_count END AS row_count,
+       CASE WHEN v.status = 'accepted' THEN sh.column_count END AS column_count,
+       CASE WHEN v.status = 'accepted' THEN coalesce(t.n, 0)::INTEGER END AS n_numeric
+    FROM validated v
+    LEFT JOIN shape sh USING (location, separator, header)
+    LEFT JOIN (SELECT location, separator, header, count(*) AS n FROM types
+               WHERE field_type IN ('INTEGER', 'DOUBLE') GROUP BY ALL) t USING (location, separator, header)"""
+)
+
+LAYOUT_DOCUMENTS_SQL = _q(
+    """SELECT v.request_id, t.field_index, v.object_name, v.kind, v.separator, v.header AS has_header,
+       sh.column_count AS number_of_columns, t.field_name,
+       CASE WHEN t.field_type IN ('INTEGER', 'DOUBLE') THEN 'Numeric' ELSE 'String' END AS format_type,
+       t.field_index AS origin_index, (t.field_index + 1)::INTEGER AS destination_index
+    FROM validated v JOIN types t USING (location, separator, header) JOIN shape sh USING (location, separator, header)
+    WHERE v.status = 'accepted'"""
+)
