@@ -179,3 +179,109 @@ def layout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("field_index").cast("int").alias("origin_index"),
         (F.col("field_index") + 1).cast("int").alias("destination_index"),
     )
+
+
+def _metric_values(profiled: DataFrame, histogram: DataFrame) -> tuple[DataFrame, dict]:
+    from profilelab.functions.formatting import frequency_text, integer_text, number_text, text_or_null
+    from profilelab.operators.metrics import PRECISION_LEVEL
+
+    hist = histogram.groupBy(*prof.COLUMN_KEY).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("value_class").alias("value"), F.col("n").alias("n")))).alias("hist")
+    )
+    df = profiled.join(hist, prof.COLUMN_KEY, "left")
+    values = {
+        "Mean": number_text(F.col("mean")),
+        "Mode": text_or_null(F.col("mode")),
+        "Standard Deviation": number_text(F.col("stddev")),
+        "Variance": number_text(F.col("variance")),
+        "Kurtosis": number_text(F.col("kurtosis")),
+        "Skewness": number_text(F.col("skewness")),
+        "Cardinality": integer_text(F.col("cardinality")),
+        "Median": number_text(F.col("median")),
+        "First Quartile": number_text(F.col("q1")),
+        "Semi Quartile": number_text(F.col("semi_iqr")),
+        "Third Quartile": number_text(F.col("q3")),
+        "Max": number_text(F.col("max")),
+        "Min": number_text(F.col("min")),
+        "Precision Level": F.lit(PRECISION_LEVEL),
+        "NULL Count": integer_text(F.col("null_count")),
+        "Type Histogram": frequency_text(F.coalesce("hist", F.array().cast(hist.schema["hist"].dataType))),
+        "Max Length": integer_text(F.col("max_length")),
+        "Min Length": integer_text(F.col("min_length")),
+        "Inter Quartile": number_text(F.col("iqr")),
+        "Top 10 Occurring Values": frequency_text(F.col("top_values")),
+        "Bottom 10 Occurring Values": frequency_text(F.coalesce("bottom_values", F.col("top_values"))),
+        "Populated Data": number_text(F.col("populated_pct")),
+    }
+    return df, values
+
+
+def metric_list(job: ProfilingJob) -> DataFrame:
+    """Every profiled column's named metrics, in report order, as display text."""
+    from profilelab.operators.metrics import metric_rows
+
+    df, values = _metric_values(job.profile(), prof.type_histogram(job.freq))
+    return metric_rows(df, [*prof.COLUMN_KEY, "field_name", "field_type"],
+                       F.col("field_type").isin(*NUMERIC_TYPES), values)
+
+
+def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named metrics of every column of every accepted source: 21 for numeric, 8 for text columns."""
+    return metric_list(ProfilingJob.from_folder(spark, data_dir))
+
+
+def report_documents(job: ProfilingJob, metrics: DataFrame, clock: datetime.datetime | None = None) -> DataFrame:
+    """One nested JSON report per accepted request id (every leaf text)."""
+    started = F.lit((clock or datetime.datetime.now()).strftime("%Y/%m/%d %H:%M:%S"))
+    per_field = metrics.groupBy(*prof.COLUMN_KEY, "field_name", "field_type").agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.col("metric_order"), F.col("metric_type").alias("metricType"), F.col("metric_name").alias("metricName"),
+            F.array(F.struct(F.col("value"), F.col("metric_key").alias("key"))).alias("metricData"),
+        ))).alias("_m"),
+        F.max(F.when(F.col("metric_name") == "Max Length", F.col("value"))).alias("fieldLength"),
+    )
+    per_source = per_field.groupBy(*SOURCE_KEY).agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.col("field_index"), F.col("field_name").alias("fieldName"), F.col("field_type").alias("fieldType"),
+            F.transform("_m", lambda m: F.struct(m["metricType"].alias("metricType"),
+                                                 m["metricName"].alias("metricName"),
+                                                 m["metricData"].alias("metricData"))).alias("fieldMetricList"),
+            F.col("fieldLength"),
+        ))).alias("_f")
+    )
+    acc = job.validated.where(F.col("status") == "accepted")
+    rows = job.row_counts.select(*SOURCE_KEY, "row_count")
+    doc = F.struct(
+        F.col("request_id").alias("id"),
+        F.struct(
+            F.col("location"),
+            F.when(F.col("kind") == "parquet", F.lit("columnar")).otherwise(F.col("kind")).alias("type"),
+            F.col("separator").alias("fieldSeparator"),
+            F.array(F.lit("")).alias("tsMaskList"),
+            F.col("header").cast("string").alias("skipFirstRow"),
+            F.array().cast("array<string>").alias("fieldPositionList"),
+        ).alias("parameters"),
+        F.transform("_f", lambda f: f.dropFields("field_index")).alias("fields"),
+        F.struct(
+            started.alias("profilerStarted"), started.alias("profileUpdated"),
+            F.coalesce(F.col("object_name"), F.lit("")).alias("objectName"), F.lit("Available").alias("lastProfilerMsg"),
+            F.col("row_count").cast("string").alias("numberOfRows"), started.alias("profilerFinished"),
+        ).alias("info"),
+    )
+    return acc.join(per_source, SOURCE_KEY).join(rows, SOURCE_KEY).select(
+        "request_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document")
+    )
+
+
+def profile_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON profile report per accepted request id."""
+    job = ProfilingJob.from_folder(spark, data_dir)
+    return report_documents(job, metric_list(job))
+
+
+def profile_compat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original profiler's metric values for every column of every accepted source."""
+    from profilelab.operators.compat import compat_metrics
+
+    job = ProfilingJob.from_folder(spark, data_dir)
+    return compat_metrics(job.freq, job.columns)
