@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from profilelab.functions.formatting import NULL_TEXT, frequency_text, integer_text, text_or_null
 from profilelab.operators.metrics import PRECISION_LEVEL, metric_rows
 from profilelab.operators.profile import COLUMN_KEY
+from profilelab.operators.quantiles import exact_quantiles
 
 NON_NUMERIC_CHAR = r"[^-+.0-9]"
 
@@ -55,8 +56,8 @@ def compat_metrics(freq: DataFrame, columns: DataFrame) -> DataFrame:
         F.max("value").alias("max_text"),
         F.sum(F.when(F.col("cx").isNotNull(), F.col("n"))).alias("nx"),
         F.sum(F.col("n") * F.col("cx")).alias("sx"),
-        F.percentile(F.col("cx"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"),
     )
+    quartiles = exact_quantiles(f.select(*COLUMN_KEY, F.col("cx").alias("x"), "n"), COLUMN_KEY, [0.25, 0.5, 0.75])
     mean = F.col("sx") / F.col("nx")
     moments = f.join(per.select(*COLUMN_KEY, mean.alias("mu")), COLUMN_KEY).where(F.col("cx").isNotNull()).groupBy(
         *COLUMN_KEY
@@ -79,7 +80,7 @@ def compat_metrics(freq: DataFrame, columns: DataFrame) -> DataFrame:
         )
 
     j = (
-        columns.join(per, COLUMN_KEY, "left").join(moments, COLUMN_KEY, "left")
+        columns.join(per, COLUMN_KEY, "left").join(moments, COLUMN_KEY, "left").join(quartiles, COLUMN_KEY, "left")
         .join(listed(top_w, "top"), COLUMN_KEY, "left").join(listed(bottom_w, "bottom"), COLUMN_KEY, "left")
     )
     stored = F.col("static_type").isNotNull()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profilelab.functions.grammar import DOUBLE, INTEGER, NULL, NUMERIC_TYPES, STRING, number_value, value_class
+from profilelab.operators.quantiles import exact_quantiles
 
 SOURCE_KEY = ["location", "separator", "header"]
 COLUMN_KEY = [*SOURCE_KEY, "field_index"]
@@ -136,23 +137,19 @@ def column_moments(freq: DataFrame, stats: DataFrame) -> DataFrame:
 def exact_quartiles(freq: DataFrame, stats: DataFrame) -> DataFrame:
     """Exact, linearly interpolated quartiles of every numeric column.
 
-    ``percentile`` with the frequency argument works on distinct values
-    with their counts, so repeated values cost nothing and the partial
-    aggregation merges per-task maps of distinct values.
+    Works on the frequency table (distinct values with counts) by range
+    refinement (``operators.quantiles``): no task ever holds all values
+    of a column, however many distinct values it has.
     """
     numeric = stats.where(F.col("field_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY)
-    q = (
-        freq.where(F.col("x").isNotNull())
-        .join(numeric, COLUMN_KEY, "left_semi")
-        .groupBy(*COLUMN_KEY)
-        .agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_q"))
-    )
+    values = freq.where(F.col("x").isNotNull()).join(numeric, COLUMN_KEY, "left_semi").select(*COLUMN_KEY, "x", "n")
+    q = exact_quantiles(values, COLUMN_KEY, [0.25, 0.5, 0.75])
     return with_spread(
         numeric.join(q, COLUMN_KEY, "left").select(
             *COLUMN_KEY,
-            F.col("_q")[0].alias("q1"),
-            F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"),
+            F.col("q")[0].alias("q1"),
+            F.col("q")[1].alias("median"),
+            F.col("q")[2].alias("q3"),
         )
     )
 

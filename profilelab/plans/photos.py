@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from profilelab.operators import manifest as M
 from profilelab.operators import profile as prof
 from profilelab.operators.splits import SPLITS, split_dataset as split_rows, split_segments
-from profilelab.session import scratch_path
+from profilelab.session import cut_lineage, scratch_path
 from profilelab.sources.photos import parse_photo_lines
 from profilelab.sources.photos import read_photo_records as typed_records
 from profilelab.sources.tables import read_table
@@ -126,7 +126,7 @@ def profile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "location string, separator string, header boolean, field_index int, field_name string, static_type string",
     )
     rows = text.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(*key, "row_count")
-    out = prof.profile(columns, prof.value_frequencies(cells), rows)
+    out = prof.profile(columns, cut_lineage(prof.value_frequencies(cells)), rows)
     return out.select("field_index", *prof.PROFILE_COLUMNS)
 
 

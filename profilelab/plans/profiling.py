@@ -23,6 +23,7 @@ from profilelab.operators import profile as prof
 from profilelab.operators.requests import accepted_sources, latest_submissions, validate_submissions
 from profilelab.sources import delimited
 from profilelab.sources.requests import parse_profile_requests as parse_bodies
+from profilelab.session import cut_lineage
 from profilelab.sources.tables import read_table
 
 SOURCE_KEY = prof.SOURCE_KEY
@@ -74,6 +75,16 @@ class ProfilingJob:
             tables,
         )
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+        Stage boundaries of the job (the small request and source tables,
+        the frequency table every metric reads) are materialised once, so
+        later branches read the stored result instead of re-planning and
+        re-scanning the sources.
+        """
+        return cut_lineage(df)
+
     # -- requests ---------------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
@@ -89,7 +100,7 @@ class ProfilingJob:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return validate_submissions(self.latest, self.paths, self.tables.keys())
+        return self.materialize(validate_submissions(self.latest, self.paths, self.tables.keys()))
 
     @cached_property
     def validated_submissions(self) -> DataFrame:
@@ -100,8 +111,8 @@ class ProfilingJob:
     def sources(self) -> DataFrame:
         """``kind, location, separator, header`` of every source to profile."""
         if self.source_list is not None:
-            return self.source_list.select("kind", *SOURCE_KEY).distinct()
-        return accepted_sources(self.validated)
+            return self.materialize(self.source_list.select("kind", *SOURCE_KEY).distinct())
+        return self.materialize(accepted_sources(self.validated))
 
     # -- delimited sources -------------------------------------------------
     @cached_property
@@ -111,7 +122,7 @@ class ProfilingJob:
 
     @cached_property
     def heads(self) -> DataFrame:
-        return delimited.source_heads(self.split_lines)
+        return self.materialize(delimited.source_heads(self.split_lines))
 
     @cached_property
     def data_rows(self) -> DataFrame:
@@ -151,22 +162,21 @@ class ProfilingJob:
 
     @cached_property
     def row_counts(self) -> DataFrame:
-        """Data rows and column count of every source."""
-        counted = self.data_rows.groupBy(*SOURCE_KEY).agg(F.count(F.lit(1)).alias("n"))
-        drows = self.heads.join(counted, SOURCE_KEY, "left").select(
-            *SOURCE_KEY, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.col("width").cast("int").alias("column_count"),
+        """Data rows and column count of every source.
+
+        Every data row has exactly one cell at position 0, so the row count
+        is read off the frequency table; sources without data rows count 0.
+        """
+        first = self.freq.where(F.col("field_index") == 0).groupBy(*SOURCE_KEY).agg(F.sum("n").alias("n"))
+        widths = self.heads.select(*SOURCE_KEY, F.col("width").cast("int").alias("column_count"))
+        pwidths = self._parquet_union(
+            lambda loc, t: self.spark.createDataFrame([(loc, len(t.columns))], "location string, column_count int")
         )
-        prows = self._parquet_union(
-            lambda loc, t: t.select(F.lit(loc).alias("location"))
-            .groupBy("location")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .withColumn("column_count", F.lit(len(t.columns)))
+        if pwidths is not None:
+            widths = widths.unionByName(self.parquet_sources.join(pwidths, "location").select(*SOURCE_KEY, "column_count"))
+        return widths.join(first, SOURCE_KEY, "left").select(
+            *SOURCE_KEY, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("row_count"), "column_count"
         )
-        if prows is None:
-            return drows
-        named = self.parquet_sources.join(prows, "location")
-        return drows.unionByName(named.select(*SOURCE_KEY, F.col("row_count").cast("bigint"), F.col("column_count").cast("int")))
 
     def keyed_cells(self) -> DataFrame:
         """Cells of all sources, ready for aggregation.
@@ -197,11 +207,11 @@ class ProfilingJob:
     @cached_property
     def freq(self) -> DataFrame:
         """Frequency table of all sources (see ``operators.profile``)."""
-        return self.attach_headers(prof.value_frequencies(self.keyed_cells()))
+        return self.materialize(self.attach_headers(prof.value_frequencies(self.keyed_cells())))
 
     @cached_property
     def stats(self) -> DataFrame:
-        return prof.column_stats(self.freq)
+        return self.materialize(prof.column_stats(self.freq))
 
     # -- query results -----------------------------------------------------
     def column_types(self) -> DataFrame:
@@ -410,7 +420,7 @@ def profile_table(spark: SparkSession, table: DataFrame, location: str = "table"
     rows = table.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(location).alias("location"), F.lit("").alias("separator"), F.lit(True).alias("header"), "row_count"
     )
-    return prof.profile(cols, prof.value_frequencies(cells), rows)
+    return prof.profile(cols, cut_lineage(prof.value_frequencies(cells)), rows)
 
 
 def profile_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("profilelab", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used at stage boundaries that several later branches read (so they do
+    not re-plan and re-scan the inputs) and to keep iterative plans short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
