@@ -10,7 +10,7 @@ from profilelab.operators.splits import split_dataset as split_rows
 from profilelab.plans import photos
 from profilelab.sources import images as S
 from profilelab.session import ship_package
-from profilelab.sources.tables import read_table
+from profilelab.sources.tables import read_table, spread_evenly, spread_for_compute
 
 SEED = 0
 SPLIT_SEED = 0
@@ -18,7 +18,7 @@ SPLIT_SEED = 0
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
-    return read_table(spark, data_dir, "image_files")
+    return spread_for_compute(read_table(spark, data_dir, "image_files"))
 
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_content(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    return rows.join(_files(spark, data_dir).select("path", "content"), "path")
+    return spread_evenly(rows.join(_files(spark, data_dir).select("path", "content"), "path"))
 
 
 def transform_images(spark: SparkSession, data_dir: str, seed: int = SEED, size: int = I.INPUT_SIZE) -> DataFrame:

@@ -146,3 +146,18 @@ def unlisted_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of the photo folder that no manifest row names."""
     listed = build_manifest(spark, data_dir).select(F.col("photoid").alias("file_name")).distinct()
     return _file_names(spark, data_dir).join(listed, "file_name", "left_anti").select("path", "file_name")
+
+
+def label_mix_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept photo records per listing and label, with each label's share of the listing's photos.
+
+    Shows listings whose photos are dominated by one class.  Counting is a
+    grouped aggregation pre-aggregated map-side, so a listing holding a
+    large share of all photos does not overload one task.
+    """
+    kept = drop_prefixed_ids(spark, data_dir)
+    per_label = kept.groupBy("business_id", F.col("label").alias("label_name")).agg(F.count(F.lit(1)).alias("n_photos"))
+    totals = per_label.groupBy("business_id").agg(F.sum("n_photos").alias("n_total"))
+    return per_label.join(totals, "business_id").select(
+        "business_id", "label_name", "n_photos", (F.col("n_photos") / F.col("n_total")).alias("share")
+    )

@@ -64,3 +64,9 @@ SELECT path, file_name FROM files WHERE file_name NOT IN (SELECT photoid FROM ma
 """
 
 STREAM_LABEL_COUNTS_SQL = _PARSED + "SELECT label AS label_name, count(*)::BIGINT AS n_records FROM kept GROUP BY label"
+
+LABEL_MIX_BY_BUSINESS_SQL = _PARSED + """
+SELECT business_id, label AS label_name, count(*)::BIGINT AS n_photos,
+       count(*) / sum(count(*)) OVER (PARTITION BY business_id) AS share
+FROM kept GROUP BY business_id, label
+"""

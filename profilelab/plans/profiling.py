@@ -122,7 +122,8 @@ class ProfilingJob:
 
     @cached_property
     def heads(self) -> DataFrame:
-        return self.materialize(delimited.source_heads(self.split_lines))
+        src = self.sources.where(F.col("kind") == "delimited")
+        return self.materialize(delimited.source_heads(src, self.lines))
 
     @cached_property
     def data_rows(self) -> DataFrame:

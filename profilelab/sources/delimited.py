@@ -89,21 +89,30 @@ def _dedup_names(names: Column) -> Column:
     )
 
 
-def source_heads(split: DataFrame) -> DataFrame:
-    """One row per source: its first line, width and column names."""
-    first = split.groupBy(*SOURCE_KEY).agg(
-        F.min_by(F.struct("line_no", "fields"), "line_no").alias("first")
+def source_heads(sources: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per source: its first line, width and column names.
+
+    The first non-empty line is chosen on the raw text (a grouped
+    ``min_by``, pre-aggregated map-side), and only that line is split, so
+    the per-line regular expression runs once per line overall.
+    """
+    src = sources.select(*SOURCE_KEY)
+    first = (
+        clean_lines(lines).join(src, F.col("path") == F.col("location"))
+        .groupBy(*SOURCE_KEY)
+        .agg(F.min_by(F.struct("line_no", "text"), "line_no").alias("first"))
     )
-    fields = F.col("first.fields")
+    fields = split_fields(F.col("first.text"), F.col("separator"))
+    split = first.select(*SOURCE_KEY, F.col("first.line_no").alias("first_line_no"), fields.alias("fields"))
     named = F.transform(
-        fields, lambda f, i: F.coalesce(f, F.concat(F.lit("_c"), i.cast("string")))
+        F.col("fields"), lambda f, i: F.coalesce(f, F.concat(F.lit("_c"), i.cast("string")))
     )
-    positional = F.transform(fields, lambda f, i: F.concat(F.lit("_c"), i.cast("string")))
+    positional = F.transform(F.col("fields"), lambda f, i: F.concat(F.lit("_c"), i.cast("string")))
     names = F.when(F.col("header"), _dedup_names(named)).otherwise(positional)
-    return first.select(
+    return split.select(
         *SOURCE_KEY,
-        F.col("first.line_no").alias("first_line_no"),
-        F.size(fields).alias("width"),
+        "first_line_no",
+        F.size("fields").alias("width"),
         names.alias("names"),
     )
 

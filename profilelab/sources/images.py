@@ -169,9 +169,15 @@ def photo_id_of(name: Column) -> Column:
     return F.regexp_replace(name, r"\.jpg\z", "")
 
 
+# Decoding is costly: marked non-deterministic so that filters on the result
+# are never pushed below it (which would decode every file twice).
+HEADER = image_header.asNondeterministic()
+RGB = image_rgb.asNondeterministic()
+
+
 def decode_images(files: DataFrame) -> DataFrame:
     """One row per file: name, photo id, size and channels, and whether it decodes."""
-    h = image_header(F.col("content"))
+    h = HEADER(F.col("content"))
     decoded = files.select("path", h.alias("h"))
     name = file_name(F.col("path"))
     return decoded.select(
@@ -187,7 +193,7 @@ def decode_images(files: DataFrame) -> DataFrame:
 
 def images_rgb(files: DataFrame) -> DataFrame:
     """Valid images as ``path, width, height, channels, rgb`` (3 values per pixel)."""
-    d = files.select("path", image_rgb(F.col("content")).alias("d"))
+    d = files.select("path", RGB(F.col("content")).alias("d"))
     return d.where(F.col("d.width").isNotNull()).select(
         "path", F.col("d.width").alias("width"), F.col("d.height").alias("height"),
         F.col("d.channels").alias("channels"), F.col("d.rgb").alias("rgb"),

@@ -14,3 +14,26 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of the data folder ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_for_compute(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy per-row work.
+
+    Image tables are small in bytes but costly to decode, so a single file
+    may arrive as one partition.  When there are fewer partitions than the
+    cluster's default parallelism the rows are redistributed round-robin;
+    inputs that are already well partitioned are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all task slots (after a join that feeds CPU-heavy per-row work).
+
+    Adaptive execution coalesces small shuffle outputs into few partitions,
+    which would serialise a costly UDF; an explicit repartition is kept.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -89,7 +89,7 @@ def test_quotes_ragged_lines_and_duplicate_names(spark):
     )
     src = spark.createDataFrame([("f.csv", ",", True)], "location string, separator string, header boolean")
     split = delimited.source_lines(src, lines)
-    heads = delimited.source_heads(split)
+    heads = delimited.source_heads(src, lines)
     assert heads.first().names == ["a0", "b", "a2"]
     cells = delimited.row_cells(delimited.data_rows(split, heads), extra=["line_no"])
     got = {(r.line_no, r.field_index): r.value for r in cells.collect()}

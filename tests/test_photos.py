@@ -21,6 +21,7 @@ CASES = [
     ("coerce_labels", S.COERCE_LABELS_SQL),
     ("missing_image_files", S.MISSING_IMAGE_FILES_SQL),
     ("unlisted_image_files", S.UNLISTED_IMAGE_FILES_SQL),
+    ("label_mix_by_business", S.LABEL_MIX_BY_BUSINESS_SQL),
 ]
 
 
