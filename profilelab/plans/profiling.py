@@ -411,17 +411,9 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, table: DataFrame, location: str = "table") -> DataFrame:
     """Profile one typed table: every metric of every column, one row per column."""
-    cells = table_cells(table, location).select(
-        "location", F.lit("").alias("separator"), F.lit(True).alias("header"), "field_index", "static_type", "value"
-    )
-    cols = table_columns(spark, table, location).select(
-        "location", F.lit("").alias("separator"), F.lit(True).alias("header"), "field_index",
-        F.col("stored_name").alias("field_name"), "static_type",
-    )
-    rows = table.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(location).alias("location"), F.lit("").alias("separator"), F.lit(True).alias("header"), "row_count"
-    )
-    return prof.profile(cols, cut_lineage(prof.value_frequencies(cells)), rows)
+    from profilelab.sources.files import profile_frame
+
+    return profile_frame(table, location, "", True, typed=True)
 
 
 def profile_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
