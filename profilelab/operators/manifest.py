@@ -9,7 +9,6 @@ from profilelab.sources.photos import RECORD_COLUMNS
 
 MANIFEST_SUFFIX = ".jpg"
 DEFAULT_LABEL = 1
-SPLITS = ("train", "validation", "test")
 
 # Codes of the five photo classes, in code order (the dictionary the
 # service fits when every class occurs).

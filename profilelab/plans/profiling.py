@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilelab.functions.grammar import NUMERIC_TYPES, STRING, number_value
+from profilelab.functions.grammar import INTEGER_PATTERN, NUMBER_PATTERN, NUMERIC_TYPES, STRING, number_value
 from profilelab.functions.text import column_text, type_class
 from profilelab.operators import profile as prof
 from profilelab.operators.requests import accepted_sources, latest_submissions, validate_submissions
@@ -340,25 +340,30 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of numeric columns within 1% rank error (Greenwald-Khanna sketch).
+    """Quartiles of numeric columns within 1% rank error (Greenwald-Khanna sketch, accuracy 1/1000).
 
-    Sketches are built per task over the raw values and merged, so memory
-    per column is bounded by the accuracy, not by the number of values.
+    One pass over the cells: the same aggregation infers each column's type
+    class and sketches its numbers, so no exact frequency table is built.
+    Sketches are merged per task, so memory per column is bounded by the
+    accuracy, not by the number of values.
     """
     job = _job(spark, data_dir)
-    numeric = job.numeric_columns()
     cells = job.keyed_cells()
-    x = F.when(F.col("static_type").isNull(), number_value(F.col("value"))).when(
-        F.col("static_type").isin(*NUMERIC_TYPES), F.col("value").cast("double")
+    value = F.col("value")
+    static = F.col("static_type")
+    nonnull = value.isNotNull()
+    x = F.when(static.isNull(), number_value(value)).when(static.isin(*NUMERIC_TYPES), value.cast("double"))
+    sketched = cells.groupBy(*COLUMN_KEY).agg(
+        F.max("static_type").alias("_static"),
+        F.bool_and(F.when(nonnull, value.rlike(INTEGER_PATTERN))).alias("_all_int"),
+        F.bool_and(F.when(nonnull, value.rlike(NUMBER_PATTERN))).alias("_all_num"),
+        F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias("_q"),
     )
-    sketched = (
-        cells.select(*COLUMN_KEY, x.alias("x"))
-        .where(F.col("x").isNotNull())
-        .groupBy(*COLUMN_KEY)
-        .agg(F.percentile_approx("x", [0.25, 0.5, 0.75], 10000).alias("_q"))
+    numeric = F.when(F.col("_static").isNotNull(), F.col("_static").isin(*NUMERIC_TYPES)).otherwise(
+        F.coalesce(F.col("_all_int") | F.col("_all_num"), F.lit(False))
     )
-    q = job.attach_headers(sketched)
-    out = numeric.join(q, COLUMN_KEY, "left").select(
+    q = job.attach_headers(sketched.where(numeric).drop("_static", "_all_int", "_all_num"))
+    out = q.select(
         *COLUMN_KEY, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     )
     return prof.with_spread(out)
