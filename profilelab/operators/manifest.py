@@ -53,13 +53,14 @@ def fit_label_dictionary(kept: DataFrame) -> DataFrame:
 
 def encode_labels(df: DataFrame, dictionary: DataFrame, label_col: str = "label") -> DataFrame:
     """Add ``label_id``: the code of ``label_col`` (null for a null or unknown label)."""
-    d = F.broadcast(dictionary.select(F.col("label_name").alias("_ln"), F.col("label_id")))
+    # One row per label name; adaptive execution broadcasts it when it is small.
+    d = dictionary.select(F.col("label_name").alias("_ln"), F.col("label_id"))
     return df.join(d, F.col(label_col) == F.col("_ln"), "left").drop("_ln")
 
 
 def decode_labels(df: DataFrame, dictionary: DataFrame, code_col: str, name_col: str = "label_name") -> DataFrame:
     """Add ``name_col``: the name of code ``code_col`` in the dictionary."""
-    d = F.broadcast(dictionary.select(F.col("label_id").alias("_lid"), F.col("label_name").alias(name_col)))
+    d = dictionary.select(F.col("label_id").alias("_lid"), F.col("label_name").alias(name_col))
     return df.join(d, F.col(code_col) == F.col("_lid"), "left").drop("_lid")
 
 
