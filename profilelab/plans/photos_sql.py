@@ -70,3 +70,30 @@ SELECT business_id, label AS label_name, count(*)::BIGINT AS n_photos,
        count(*) / sum(count(*)) OVER (PARTITION BY business_id) AS share
 FROM kept GROUP BY business_id, label
 """
+
+
+def _profile_manifest_sql() -> str:
+    from profilelab.plans import profiling_sql as PS
+
+    metrics = PS._CELLS[PS._CELLS.index("classed AS ("):].strip()
+    final = PS.PROFILE_SOURCES_SQL[len(PS._PREFIX):]
+    cells = """,
+cells AS (
+  SELECT 'manifest' AS location, ',' AS separator, true AS header, 0 AS field_index,
+         NULL::VARCHAR AS static_type, photoid AS value FROM manifest
+  UNION ALL
+  SELECT 'manifest', ',', true, 1, NULL::VARCHAR, CAST(label AS VARCHAR) FROM manifest
+),
+cols AS (
+  SELECT * FROM (VALUES ('manifest', ',', true, 0, 'photoid', NULL::VARCHAR), ('manifest', ',', true, 1, 'label', NULL::VARCHAR))
+    t(location, separator, header, field_index, field_name, static_type)
+),
+shape AS (SELECT 'manifest' AS location, ',' AS separator, true AS header, count(*)::BIGINT AS row_count,
+                 2 AS column_count FROM manifest),
+"""
+    return ("SELECT * EXCLUDE (location, separator, header) FROM ("
+            + _PARSED.rstrip() + cells + metrics + "\n" + final + ")")
+
+
+# What profile_manifest returns: the manifest's two columns profiled like a delimited source.
+PROFILE_MANIFEST_SQL = _profile_manifest_sql()

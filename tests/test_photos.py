@@ -22,6 +22,7 @@ CASES = [
     ("missing_image_files", S.MISSING_IMAGE_FILES_SQL),
     ("unlisted_image_files", S.UNLISTED_IMAGE_FILES_SQL),
     ("label_mix_by_business", S.LABEL_MIX_BY_BUSINESS_SQL),
+    ("profile_manifest", S.PROFILE_MANIFEST_SQL),
 ]
 
 

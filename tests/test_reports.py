@@ -41,3 +41,22 @@ def test_lookup_fails_for_unknown_and_rejected_ids(spark, sf001):
     if rejected is not None:
         with pytest.raises(ValueError, match=rejected.status):
             R.profile_request_lookup_by_id(spark, sf001, rejected.request_id)
+
+
+def test_report_documents_parse_and_list_metrics_in_order(spark, sf001):
+    import json
+
+    from profilelab.operators.metrics import NUMERIC_METRICS, STRING_METRICS
+
+    shapes = {r.request_id: r.column_count for r in R.profile_request_backlog(spark, sf001).collect()
+              if r.status == "accepted"}
+    docs = R.profile_report_documents(spark, sf001).collect()
+    assert {d.request_id for d in docs} == set(shapes)
+    for d in docs:
+        doc = json.loads(d.document)
+        assert doc["id"] == d.request_id and len(doc["fields"]) == shapes[d.request_id]
+        assert doc["info"]["lastProfilerMsg"] == "Available"
+        for f in doc["fields"]:
+            names = [m["metricName"] for m in f["fieldMetricList"]]
+            assert names == (NUMERIC_METRICS if f["fieldType"] in ("INTEGER", "DOUBLE") else STRING_METRICS)
+            assert all(isinstance(m["metricData"][0]["value"], str) for m in f["fieldMetricList"])
