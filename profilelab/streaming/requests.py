@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from profilelab.operators.requests import validate_submissions
 from profilelab.plans.profiling import SOURCE_KEY, ProfilingJob
-from profilelab.plans.reports import source_reports, write_reports
+from profilelab.plans.reports import read_store, source_reports, write_reports
+from profilelab.session import cut_lineage
 from profilelab.sources.requests import parse_profile_requests
 from profilelab.streaming.common import job_folders, run_available, table_stream
 
@@ -37,17 +38,36 @@ def start_request_stream(job: ProfilingJob, submissions: DataFrame, store: str,
     )
     rejected = checked.where(~accepted).select("request_id", "request_seq", "status", "location")
 
+    reports_path = os.path.join(store, "reports")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.where(F.col("standing").isNotNull()).select(
             "request_id", "latest_seq",
             *[F.col(f"standing.{c}").alias(c) for c in ("request_seq", "kind", "object_name", *SOURCE_KEY)],
         )
+        existing = read_store(job.spark, reports_path)
+        carried = None
+        if existing is not None:
+            stored = existing.select("request_id", F.col("request_seq").alias("_stored_seq"))
+            marked = changed.join(stored, "request_id", "left")
+            # Same standing submission: keep the stored report, update the latest arrival only.
+            carried = cut_lineage(
+                existing.drop("latest_seq").join(
+                    marked.where(F.col("_stored_seq") == F.col("request_seq")).select("request_id", "latest_seq"),
+                    "request_id",
+                )
+            )
+            changed = marked.where(F.col("_stored_seq").isNull() | (F.col("_stored_seq") != F.col("request_seq"))).drop(
+                "_stored_seq"
+            )
         scoped = ProfilingJob(job.spark, job.requests, job.lines, job.tables, source_list=changed)
         reports = changed.join(source_reports(scoped), SOURCE_KEY, "left").select(
             "request_id", "request_seq", "latest_seq", F.lit("accepted").alias("status"), "kind", "object_name",
             *SOURCE_KEY, "row_count", "column_count", "fields",
         )
-        write_reports(reports, os.path.join(store, "reports"))
+        if carried is not None:
+            reports = reports.unionByName(carried.select(*reports.columns))
+        write_reports(reports, reports_path)
 
     q1 = (
         state.writeStream.outputMode("update").foreachBatch(upsert)

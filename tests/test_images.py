@@ -121,3 +121,12 @@ def test_crop_boxes_stay_inside_the_image():
     assert I.center_box(16, 10) == (3, 0, 10, 10)
     img = np.full((4, 4, 3), 9, dtype=np.uint8)
     assert np.allclose(I.resample(img, (0, 0, 4, 4), 7), 9)
+
+
+def test_seeded_filters_are_reproducible_and_shaped():
+    a1, a2 = I.seeded_filters(3)
+    b1, b2 = I.seeded_filters(3)
+    assert a1.shape == (5, 3, 5, 5) and a2.shape == (5, 5, 5, 5)
+    assert np.array_equal(a1, b1) and np.array_equal(a2, b2)
+    x = RNG.normal(size=(1, 3, 32, 32)).astype(np.float32)
+    assert I.conv_features_np(x, (a1, a2)).shape == (1, 125)

@@ -54,3 +54,27 @@ def test_label_counts_resume_after_stop(spark, sf001, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want)
     quarantined = spark.read.parquet(os.path.join(store, "quarantine"))
     assert quarantined.count() == photos.quarantine_photo_records(spark, sf001).count()
+
+
+def test_request_stream_over_several_batches_matches_store_state(spark, sf001, tmp_path):
+    from profilelab.plans.profiling import ProfilingJob
+
+    subs = spark.read.parquet(os.path.join(sf001, "profile_requests.parquet"))
+    incoming = str(tmp_path / "incoming")
+    staged = str(tmp_path / "staged")
+    n = subs.count()
+    cuts = [0, n // 3, 2 * n // 3, n + 1]
+    for i in range(3):
+        part = subs.where((F.col("request_seq") > cuts[i]) & (F.col("request_seq") <= cuts[i + 1]))
+        part.coalesce(1).write.parquet(os.path.join(staged, f"p{i}"))
+    os.makedirs(incoming)
+    job = ProfilingJob.from_folder(spark, sf001)
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    for i in range(3):
+        src = os.path.join(staged, f"p{i}")
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        os.link(os.path.join(src, name), os.path.join(incoming, f"b{i}.parquet"))
+        run_available(requests.start_request_stream(job, folder_stream(spark, incoming, subs.schema, 1), store, checkpoint))
+    got = requests.store_state(spark, store)
+    want = reports.report_store_state(spark, sf001)
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
