@@ -52,15 +52,14 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
         return None
 
 
-def backlog_reports(job: ProfilingJob) -> DataFrame:
-    """One row per standing request id: status, parameters and, if accepted, its report."""
-    v = job.validated
-    rep = source_reports(job)
-    return v.join(rep, SOURCE_KEY, "left").select(
+def _store_rows(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Store rows: status and parameters per request id, with the source's report when accepted."""
+    accepted = F.col("status") == "accepted"
+    return requests.join(reports, SOURCE_KEY, "left").select(
         "request_id", "request_seq", "status", "kind", "object_name", *SOURCE_KEY,
-        F.when(F.col("status") == "accepted", F.col("row_count")).alias("row_count"),
-        F.when(F.col("status") == "accepted", F.col("column_count")).alias("column_count"),
-        F.when(F.col("status") == "accepted", F.col("fields")).alias("fields"),
+        F.when(accepted, F.col("row_count")).alias("row_count"),
+        F.when(accepted, F.col("column_count")).alias("column_count"),
+        F.when(accepted, F.col("fields")).alias("fields"),
     )
 
 
@@ -80,14 +79,7 @@ def run_backlog(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
         todo = todo.join(done, ["request_id", "request_seq", "status"], "left_anti")
     pending = ProfilingJob(spark, job.requests, job.lines, job.tables,
                            source_list=todo.where(F.col("status") == "accepted"))
-    rep = source_reports(pending)
-    rows = todo.join(rep, SOURCE_KEY, "left").select(
-        "request_id", "request_seq", "status", "kind", "object_name", *SOURCE_KEY,
-        F.when(F.col("status") == "accepted", F.col("row_count")).alias("row_count"),
-        F.when(F.col("status") == "accepted", F.col("column_count")).alias("column_count"),
-        F.when(F.col("status") == "accepted", F.col("fields")).alias("fields"),
-    )
-    write_reports(rows, store)
+    write_reports(_store_rows(todo, source_reports(pending)), store)
     return spark.read.parquet(store)
 
 
