@@ -217,7 +217,7 @@ PROFILE_COLUMNS = [
 ]
 
 
-def profile(columns: DataFrame, freq: DataFrame, row_counts: DataFrame) -> DataFrame:
+def profile(columns: DataFrame, freq: DataFrame, row_counts: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Every metric of every column, one row per column.
 
     ``columns`` lists ``location, separator, header, field_index,
@@ -225,7 +225,7 @@ def profile(columns: DataFrame, freq: DataFrame, row_counts: DataFrame) -> DataF
     (so a source without data rows still gets one row per column, with zero
     counts and null statistics).
     """
-    stats = column_stats(freq)
+    stats = stats if stats is not None else column_stats(freq)
     moments = column_moments(freq, stats)
     quartiles = exact_quartiles(freq, stats)
     top = ranked_values(freq, ascending=False)

@@ -226,7 +226,7 @@ class ProfilingJob:
         return self.column_types().where(F.col("field_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY)
 
     def profile(self) -> DataFrame:
-        return prof.profile(self.columns, self.freq, self.row_counts)
+        return prof.profile(self.columns, self.freq, self.row_counts, self.stats)
 
 
 def _job(spark: SparkSession, data_dir: str) -> ProfilingJob:
