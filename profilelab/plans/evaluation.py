@@ -9,6 +9,7 @@ from profilelab.functions.scores import argmax_class
 from profilelab.operators import evaluation as E
 from profilelab.operators import history as H
 from profilelab.operators.manifest import LABEL_NAMES
+from profilelab.session import scratch_path
 from profilelab.sources.tables import read_table
 
 
@@ -54,8 +55,8 @@ def f1_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.f1_scores(E.precision_recall(E.confusion_matrix(_rows(spark, data_dir))))
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, log loss and F1 summaries of every scoring run in one table."""
+def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, log loss and F1 summaries of every scoring run (computed, not written)."""
     rows = _rows(spark, data_dir)
     acc = E.accuracy_by_run(rows)
     nll = E.nll_by_run(rows).select("run_id", "nll")
@@ -71,7 +72,14 @@ def write_evaluation(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     confusion = E.confusion_matrix(rows)
     confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     E.precision_recall(confusion).write.mode("overwrite").parquet(f"{out_dir}/per_class")
-    evaluation_report(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/report")
+    evaluation_table(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/report")
+
+
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate every scoring run in one job; writes the report, confusion matrices and per-class scores."""
+    out_dir = scratch_path(spark, "evaluation")
+    write_evaluation(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/report")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

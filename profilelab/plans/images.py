@@ -10,7 +10,8 @@ from profilelab.operators.splits import split_dataset as split_rows
 from profilelab.plans import photos
 from profilelab.sources import images as S
 from profilelab.session import ship_package
-from profilelab.sources.tables import read_table, spread_evenly, spread_for_compute
+from profilelab.session import scratch_path
+from profilelab.sources.tables import publish, read_table, spread_evenly, spread_for_compute
 
 SEED = 0
 SPLIT_SEED = 0
@@ -27,10 +28,11 @@ def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that do not decode, to be dropped by training and scoring."""
+    """Files that do not decode, written as a quarantine list that training and scoring can drop."""
     files = _files(spark, data_dir)
-    bad = S.decode_images(files.select("path", "content")).where(~F.col("valid")).select("path", "photo_id")
-    return bad.join(files.select("path", "n_bytes", "modified_at"), "path")
+    decoded = S.decode_images(files.select("path", "content"))
+    bad = decoded.where(~F.col("valid")).join(files.select("path", "n_bytes", "modified_at"), "path")
+    return publish(bad.select("path", "photo_id", "n_bytes", "modified_at"), scratch_path(spark, "corrupt-images"))
 
 
 def labelled_images_of(manifest: DataFrame, decoded: DataFrame, fail_on_corrupt: bool = False) -> DataFrame:

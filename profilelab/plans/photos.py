@@ -19,7 +19,7 @@ from profilelab.operators.splits import SPLITS, split_dataset as split_rows, spl
 from profilelab.session import cut_lineage, scratch_path
 from profilelab.sources.photos import parse_photo_lines
 from profilelab.sources.photos import read_photo_records as typed_records
-from profilelab.sources.tables import read_table
+from profilelab.sources.tables import publish, read_table
 
 SPLIT_SEED = 0
 
@@ -34,8 +34,8 @@ def read_photo_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_photo_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line that cannot enter the manifest, with its reason."""
-    return M.quarantined_lines(parse_photo_lines(_lines(spark, data_dir)))
+    """Every delivered line that cannot enter the manifest, with its reason (written as a quarantine table)."""
+    return publish(M.quarantined_lines(parse_photo_lines(_lines(spark, data_dir))), scratch_path(spark, "quarantine"))
 
 
 def drop_prefixed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def drop_prefixed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label names of kept records numbered from 0 in code point order."""
-    return M.fit_label_dictionary(drop_prefixed_ids(spark, data_dir))
+    """Label names of kept records numbered from 0 in code point order (saved as a table)."""
+    return publish(M.fit_label_dictionary(drop_prefixed_ids(spark, data_dir)), scratch_path(spark, "label-dictionary"))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,22 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.label_distribution(kept, M.fit_label_dictionary(kept))
 
 
-def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label-encoded manifest ``(photoid, label)``."""
+def manifest_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label-encoded manifest ``(photoid, label)``, computed without writing anything."""
     kept = drop_prefixed_ids(spark, data_dir)
     return M.build_manifest(kept, M.fit_label_dictionary(kept))
 
 
+def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the manifest with its dictionary, label counts and quarantine; return the manifest rows.
+
+    The returned rows are those of the written CSV, encoded with the saved
+    dictionary.
+    """
+    paths = prepare_manifest(spark, data_dir, scratch_path(spark, "manifest-job"))
+    return coerce_labels_of(M.read_manifest(spark, paths["manifest"]), default=None)
+
+
 def prepare_manifest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the manifest, its label dictionary, label counts and quarantine under ``out_dir``.
 
@@ -87,10 +97,14 @@ def prepare_manifest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
 def written_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the manifest as CSV into a fresh folder of the checkpoint root, and read it back as text."""
     path = scratch_path(spark, "manifest")
-    M.write_manifest(build_manifest(spark, data_dir), path)
+    M.write_manifest(manifest_of(spark, data_dir), path)
     return M.read_manifest(spark, path)
 
 
+def coerce_labels_of(manifest_text: DataFrame, default: int | None = M.DEFAULT_LABEL) -> DataFrame:
+    return M.coerce_labels(manifest_text, default)
+
+
 def coerce_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written manifest read back with integer labels (default 1)."""
     return M.coerce_labels(written_manifest(spark, data_dir))
@@ -98,7 +112,8 @@ def coerce_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest rows with a reproducible train / validation / test assignment."""
-    return split_rows(coerce_labels(spark, data_dir), ["photoid", "label"], seed=SPLIT_SEED)
+    rows = split_rows(coerce_labels(spark, data_dir), ["photoid", "label"], seed=SPLIT_SEED)
+    return publish(rows, scratch_path(spark, "split-assignment"))
 
 
 def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +131,7 @@ def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the written manifest as a headed comma-delimited source."""
     path = scratch_path(spark, "manifest")
-    M.write_manifest(build_manifest(spark, data_dir), path)
+    M.write_manifest(manifest_of(spark, data_dir), path)
     text = spark.read.option("header", True).csv(path)
     key = [F.lit(path).alias("location"), F.lit(",").alias("separator"), F.lit(True).alias("header")]
     entries = [F.struct(F.lit(i).alias("field_index"), F.col(c).alias("value")) for i, c in enumerate(text.columns)]
@@ -137,14 +152,14 @@ def _file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest photos with no file in the photo folder, with their manifest row counts."""
-    manifest = build_manifest(spark, data_dir)
+    manifest = manifest_of(spark, data_dir)
     names = _file_names(spark, data_dir).select(F.col("file_name").alias("photoid")).distinct()
     return manifest.join(names, "photoid", "left_anti").groupBy("photoid").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def unlisted_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of the photo folder that no manifest row names."""
-    listed = build_manifest(spark, data_dir).select(F.col("photoid").alias("file_name")).distinct()
+    listed = manifest_of(spark, data_dir).select(F.col("photoid").alias("file_name")).distinct()
     return _file_names(spark, data_dir).join(listed, "file_name", "left_anti").select("path", "file_name")
 
 

@@ -24,7 +24,8 @@ from profilelab.operators.requests import accepted_sources, latest_submissions,
 from profilelab.sources import delimited
 from profilelab.sources.requests import parse_profile_requests as parse_bodies
 from profilelab.session import cut_lineage
-from profilelab.sources.tables import read_table
+from profilelab.session import scratch_path
+from profilelab.sources.tables import publish, read_table
 
 SOURCE_KEY = prof.SOURCE_KEY
 COLUMN_KEY = prof.COLUMN_KEY
@@ -258,12 +259,16 @@ def source_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ragged_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines whose field count differs from their source's width."""
+    """Data lines whose field count differs from their source's width, written to a quarantine table.
+
+    Reading pads or cuts such lines and goes on; this table records them.
+    """
     job = _job(spark, data_dir)
     rows = delimited.with_row_index(job.data_rows, SOURCE_KEY, "line_no")
-    return rows.where(F.size("fields") != F.col("width")).select(
+    ragged = rows.where(F.size("fields") != F.col("width")).select(
         *SOURCE_KEY, "row_index", F.size("fields").alias("n_fields"), F.col("width").cast("int").alias("width"), "line"
     )
+    return publish(ragged, scratch_path(spark, "ragged-lines"))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

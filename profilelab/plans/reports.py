@@ -18,6 +18,7 @@ from profilelab.functions.grammar import NUMERIC_TYPES
 from profilelab.operators import profile as prof
 from profilelab.plans.profiling import ProfilingJob
 from profilelab.session import scratch_path
+from profilelab.sources.tables import publish, read_keyed_store
 
 SOURCE_KEY = prof.SOURCE_KEY
 REPORT_FIELDS = ["field_index", *prof.PROFILE_COLUMNS]
@@ -47,7 +48,7 @@ def write_reports(reports: DataFrame, store: str) -> None:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(store)
+        return read_keyed_store(spark, store)
     except Exception:  # an empty or missing store
         return None
 
@@ -80,7 +81,7 @@ def run_backlog(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     pending = ProfilingJob(spark, job.requests, job.lines, job.tables,
                            source_list=todo.where(F.col("status") == "accepted"))
     write_reports(_store_rows(todo, source_reports(pending)), store)
-    return spark.read.parquet(store)
+    return read_keyed_store(spark, store)
 
 
 def profile_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +147,11 @@ def report_store_state(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(f"s.{c}").alias(c) for c in SOURCE_KEY], "latest_seq",
     )
     shapes = ProfilingJob(spark, job.requests, job.lines, job.tables, source_list=standing).row_counts
-    return standing.join(shapes, SOURCE_KEY, "left").select(
+    state = standing.join(shapes, SOURCE_KEY, "left").select(
         "request_id", "request_seq", *SOURCE_KEY, "row_count", "column_count",
         (F.col("request_seq") == F.col("latest_seq")).alias("standing_is_latest"),
     )
+    return publish(state, scratch_path(spark, "report-store-state"), partition_by="request_id")
 
 
 def layout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +160,7 @@ def layout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = job.validated.where(F.col("status") == "accepted")
     types = job.column_types()
     shapes = job.row_counts.select(*SOURCE_KEY, "column_count")
-    return acc.join(types, SOURCE_KEY).join(shapes, SOURCE_KEY).select(
+    layout = acc.join(types, SOURCE_KEY).join(shapes, SOURCE_KEY).select(
         "request_id",
         F.col("field_index").cast("int"),
         "object_name",
@@ -171,6 +173,7 @@ def layout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("field_index").cast("int").alias("origin_index"),
         (F.col("field_index") + 1).cast("int").alias("destination_index"),
     )
+    return publish(layout, scratch_path(spark, "layouts"))
 
 
 def _metric_values(profiled: DataFrame, histogram: DataFrame) -> tuple[DataFrame, dict]:

@@ -21,6 +21,7 @@ from profilelab.operators.requests import validate_submissions
 from profilelab.plans.profiling import SOURCE_KEY, ProfilingJob
 from profilelab.plans.reports import read_store, source_reports, write_reports
 from profilelab.session import cut_lineage
+from profilelab.sources.tables import read_keyed_store
 from profilelab.sources.requests import parse_profile_requests
 from profilelab.streaming.common import job_folders, run_available, table_stream
 
@@ -82,7 +83,7 @@ def start_request_stream(job: ProfilingJob, submissions: DataFrame, store: str,
 
 def store_state(spark: SparkSession, store: str) -> DataFrame:
     """The report store as one row per request id."""
-    reports = spark.read.parquet(os.path.join(store, "reports"))
+    reports = read_keyed_store(spark, os.path.join(store, "reports"))
     return reports.select(
         "request_id", "request_seq", *SOURCE_KEY, F.col("row_count").cast("bigint"), F.col("column_count").cast("int"),
         (F.col("request_seq") == F.col("latest_seq")).alias("standing_is_latest"),

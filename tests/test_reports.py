@@ -60,3 +60,11 @@ def test_report_documents_parse_and_list_metrics_in_order(spark, sf001):
             names = [m["metricName"] for m in f["fieldMetricList"]]
             assert names == (NUMERIC_METRICS if f["fieldType"] in ("INTEGER", "DOUBLE") else STRING_METRICS)
             assert all(isinstance(m["metricData"][0]["value"], str) for m in f["fieldMetricList"])
+
+
+def test_keyed_store_keeps_text_keys(spark, tmp_path):
+    from profilelab.sources.tables import publish
+
+    df = spark.createDataFrame([("007", 1), ("7", 2)], "request_id string, v int")
+    got = publish(df, str(tmp_path / "store"), partition_by="request_id")
+    assert sorted((r.request_id, r.v) for r in got.collect()) == [("007", 1), ("7", 2)]
