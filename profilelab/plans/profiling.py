@@ -226,9 +226,14 @@ class ProfilingJob:
     def numeric_columns(self) -> DataFrame:
         return self.column_types().where(F.col("field_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY)
 
-    def profile(self) -> DataFrame:
+    @cached_property
+    def profiled(self) -> DataFrame:
+        """Every metric of every column of every source (built once per job)."""
         return prof.profile(self.columns, self.freq, self.row_counts, self.stats)
 
+    def profile(self) -> DataFrame:
+        return self.profiled
+
 
 def _job(spark: SparkSession, data_dir: str) -> ProfilingJob:
     return ProfilingJob.from_folder(spark, data_dir)
