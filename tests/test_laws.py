@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from profilelab.plans import images as IM
 from profilelab.plans import photos as PH
