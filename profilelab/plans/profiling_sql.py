@@ -345,3 +345,15 @@ LAYOUT_DOCUMENTS_SQL = _q(
     FROM validated v JOIN types t USING (location, separator, header) JOIN shape sh USING (location, separator, header)
     WHERE v.status = 'accepted'"""
 )
+
+_LOOKUP_ID = "(SELECT min(request_id) FROM validated WHERE status = 'accepted')"
+
+PROFILE_REQUEST_LOOKUP_SQL = (
+    "SELECT * EXCLUDE (location, separator, header) FROM ("
+    + PROFILE_SOURCES_SQL.replace(
+        "sources AS (SELECT DISTINCT kind, location, separator, header FROM validated WHERE status = 'accepted')",
+        "sources AS (SELECT DISTINCT kind, location, separator, header FROM validated WHERE request_id = "
+        + _LOOKUP_ID + ")",
+    ).replace("SELECT k.location, k.separator", "SELECT " + _LOOKUP_ID + " AS request_id, k.location, k.separator", 1)
+    + ")"
+)

@@ -14,6 +14,7 @@ CASES = [
     ("report_store_state", S.REPORT_STORE_STATE_SQL),
     ("profile_request_backlog", S.PROFILE_REQUEST_BACKLOG_SQL),
     ("layout_documents", S.LAYOUT_DOCUMENTS_SQL),
+    ("profile_request_lookup", S.PROFILE_REQUEST_LOOKUP_SQL),
 ]
 
 
