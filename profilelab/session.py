@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,50 +37,54 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; it is
-    read from the session and never replaced.  Only when it is unset (a
-    local run) is a fresh private folder created and recorded.
+    read from the session and never replaced.  Where it is unset, a local
+    session gets a private temporary folder, and a cluster session an error,
+    since its machines could not read each other's files.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _PRIVATE_ROOTS.get(context.applicationId)
     if not root:
-        root = tempfile.mkdtemp(prefix="profilelab-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
+        root = _PRIVATE_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="profilelab-")
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(root)
     return root
 
 
+_PRIVATE_ROOTS: dict[str, str] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job's output."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unique folder (a path or URI) under the checkpoint root for one job's output."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``profilelab`` importable by Python workers (once per SparkContext).
+    """Make ``profilelab`` importable by Python workers (once per application).
 
     Pandas UDFs defined in the package are pickled by reference, so the
     workers must import it.  Where the package is installed on every node
     this costs one small zip; it is the programmatic form of ``--py-files``.
+    Spark hands the zip from the driver to the executors itself, so it may
+    lie in a temporary folder of the driver.
     """
-    import zipfile
-
-    sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "profilelab.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="profilelab-ship-"), "profilelab.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("profilelab", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)
 
 
 def cut_lineage(df):
