@@ -8,8 +8,9 @@ sizes, on the place where they met, and on how their shingles spread over
 sections of the hash range; those left are compared in full, once.
 
 A large group of near duplicates has too many pairs.  Each prefix shingle
-therefore first ties its classes to one leader; afterwards only pairs that the
-links found do not connect yet are compared, which loses no component.
+therefore first ties its classes to one leader, then to another; afterwards only
+pairs that the links found do not connect yet are compared, which loses no
+component.
 """
 
 from __future__ import annotations
@@ -38,32 +39,36 @@ BROADCAST_IDS = 1_000_000
 ENOUGH = "7 * ({overlap}) >= 3 * ({a} + {b})"
 
 
-def set_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, number of shingles, ``class`` (a hash of the set, null without words) and section counts."""
+def measure_sets(docs: DataFrame) -> DataFrame:
+    """One pass over all texts, with two kinds of rows.
+
+    Per document: ``doc_id``, its number of shingles ``n``, its ``class`` (a
+    hash of the set, null without words) and the set's ``sections``.  Per task:
+    ``row`` and ``loads``, how many shingles fell into each group of hashes.
+    """
+    names, kinds = ["doc_id", "n", "class", "sections", "row", "loads"], [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << GROUP_BITS, dtype=np.int64)
         for batch in batches:
             rows = []
-            for text in batch.column(1):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py())
+                np.add.at(totals, found >> np.uint64(64 - GROUP_BITS), 1)
                 sections = np.bincount(found >> np.uint64(64 - SECTION_BITS), minlength=1 << SECTION_BITS).astype("<u4")
-                rows.append((len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63 if len(found) else None, sections.tobytes()))
-            n, classes, sections = zip(*rows, strict=True) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(classes, pa.int64()), pa.array(sections, pa.binary())],
-                                             names=["doc_id", "n", "class", "sections"])
+                rows.append((doc_id, len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63 if len(found) else None, sections.tobytes(), None, None))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+        if totals.any():
+            none = [None] * SUM_ROWS
+            columns = [none, none, none, none, range(SUM_ROWS), [row.tobytes() for row in totals.reshape(SUM_ROWS, -1)]]
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=names)
 
-    return map_batches(docs, measure, "doc_id bigint, n bigint, class bigint, sections binary")
+    return map_batches(docs, measure, "doc_id bigint, n bigint, class bigint, sections binary, row int, loads binary")
 
 
-def shingle_loads(docs: DataFrame) -> np.ndarray:
+def shingle_loads(measured: DataFrame) -> np.ndarray:
     """How many shingles of all documents fall into each group of hashes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads = np.zeros(1 << GROUP_BITS, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                np.add.at(loads, shingle_set(text.as_py()) >> np.uint64(64 - GROUP_BITS), 1)
-        if loads.any():
-            yield pa.RecordBatch.from_arrays([pa.array(range(SUM_ROWS), pa.int32()), pa.array([row.tobytes() for row in loads.reshape(SUM_ROWS, -1)])], names=["row", "loads"])
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -73,16 +78,16 @@ def shingle_loads(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([total.tobytes() for total in totals.values()])], names=["row", "loads"])
 
     schema = "row int, loads binary"
-    summed = map_batches(map_batches(docs.select("text"), count, schema).repartition("row"), add, schema).orderBy("row").collect()
+    summed = map_batches(measured.where("row is not null").select("row", "loads").repartition("row"), add, schema).orderBy("row").collect()
     return np.concatenate([np.frombuffer(row["loads"], dtype=np.int64) for row in summed] or [np.zeros(1 << GROUP_BITS, dtype=np.int64)])
 
 
-def prefix_shingles(docs: DataFrame) -> DataFrame:
+def prefix_shingles(docs: DataFrame, loads: np.ndarray) -> DataFrame:
     """The rarest quarter of each class's shingles: ``shingle``, ``class``, its size ``n`` and the shingle's place ``at``.
 
     A task gives the prefix of a class once, however many copies it reads.
     """
-    loads = docs.sparkSession.sparkContext.broadcast(shingle_loads(docs))
+    shipped = docs.sparkSession.sparkContext.broadcast(loads)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -93,7 +98,7 @@ def prefix_shingles(docs: DataFrame) -> DataFrame:
                 own = xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63
                 if len(found) and own not in seen:
                     seen.add(own)
-                    order = np.lexsort((found, loads.value[found >> np.uint64(64 - GROUP_BITS)]))[:len(found) // 4 + 1]
+                    order = np.lexsort((found, shipped.value[found >> np.uint64(64 - GROUP_BITS)]))[:len(found) // 4 + 1]
                     parts.append((found[order].view(np.int64), np.full(len(order), own), np.full(len(order), len(found)), np.arange(len(order))))
             if parts:
                 columns = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
@@ -120,7 +125,7 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     spark = pairs.sparkSession
     path = scratch_path(spark, "pairs")
     side = lambda name: classes.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("sections").alias(f"sections_{name}"), F.col("member").alias(f"doc_{name}"))
-    sized = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b").where(ENOUGH.format(overlap="least(n_a, n_b)", a="n_a", b="n_b"))
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(ENOUGH.format(overlap="least(n_a, n_b)", a="n_a", b="n_b"))
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,6 +162,20 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     return spark.read.parquet(f"{path}/linked")
 
 
+def possible_pairs(met: DataFrame, other: str, n: str, at: str) -> DataFrame:
+    """Pairs of classes that met at a shingle and may still overlap enough, by their sizes and the places where they met."""
+    overlap = f"least(at, {at}) + least(n - at, {n} - {at})"
+    return met.where(ENOUGH.format(overlap=overlap, a="n", b=n)).select(F.least("class", other).alias("a"), F.greatest("class", other).alias("b")).distinct()
+
+
+def with_components(met: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component``, the class itself where no link leads anywhere, and store the result."""
+    path = scratch_path(met.sparkSession, "components-met")
+    known = connected_components(links).withColumnRenamed("node", "class")
+    met.join(known, "class", "left").withColumn("component", F.coalesce("component", "class")).write.parquet(path)
+    return met.sparkSession.read.parquet(path)
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Per document its number of shingles and the smallest doc_id that links lead to, its own included.
 
@@ -167,29 +186,34 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "similar-texts")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    set_classes(docs).write.parquet(f"{path}/documents")
+    measure_sets(docs).write.parquet(f"{path}/documents")
     measured = spark.read.parquet(f"{path}/documents")
+    loads, measured = shingle_loads(measured), measured.where("row is null")
     members = measured.where("class is not null").groupBy("class", "n", "sections").agg(F.min("doc_id").alias("member"))
     members.write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
     # Partitioned by shingle once; both the lists and the rows to tie to them use this.
-    prefixes = prefix_shingles(docs).repartition("shingle")
-    lists = prefixes.groupBy("shingle").agg(F.min("class").alias("leader"), F.max("class").alias("last")).where("leader < last")
+    prefixes = prefix_shingles(docs, loads).repartition("shingle")
+    lists = prefixes.groupBy("shingle").agg(F.min(F.struct("class", "n", "at")).alias("leader"), F.max("class").alias("last")).where("leader.class < last")
     prefixes.join(lists.drop("last"), "shingle").write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
-    first = linked_pairs(met.where("leader != class").select(F.col("leader").alias("a"), F.col("class").alias("b")), classes, docs)
+    links = linked_pairs(possible_pairs(met.where("leader.class != class"), "leader.class", "leader.n", "leader.at"), classes, docs)
+
+    # Once more with a leader drawn for each shingle, which ties most of those that the first leader is too far from.
+    tied = with_components(met.drop("leader"), links)
+    drawn = tied.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("class", "shingle"), "class", "component", "n", "at")).alias("leader"))
+    others = tied.join(drawn, "shingle").where("component != leader.component")
+    links = links.union(linked_pairs(possible_pairs(others, "leader.class", "leader.n", "leader.at"), classes, docs))
 
-    known = connected_components(first)
-    tied = met.join(known.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    tied = with_components(met.drop("leader"), links)
     open_lists = tied.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
-    tied = tied.join(open_lists, "shingle").drop("leader")
-    side = lambda name: tied.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("class", "component", "n", "at")))
-    rest = side("a").join(side("b"), "shingle").where("class_a < class_b and component_a != component_b").where(
-        ENOUGH.format(overlap="1 + least(at_a, at_b) + least(n_a - at_a, n_b - at_b) - 1", a="n_a", b="n_b"))
-    second = linked_pairs(rest.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")), classes, docs)
+    tied = tied.join(open_lists, "shingle")
+    other = tied.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("class", "component", "n", "at")))
+    rest = tied.join(other, "shingle").where("class < other_class and component != other_component")
+    links = links.union(linked_pairs(possible_pairs(rest, "other_class", "other_n", "other_at"), classes, docs))
 
-    groups = connected_components(first.union(second))
+    groups = connected_components(links)
     joined = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = joined.groupBy("component").agg(F.min("member").alias("component_id"))
     answers = joined.join(smallest, "component").select("class", "component_id")
