@@ -239,8 +239,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    # Partitioned by seed once; the first documents and the rows to tie to them both use this.
-    seeds = document_seeds(docs).repartition("seed")
+    # Partitioned by seed once, for the first documents and the rows to tie to them.  The filter drops nothing; without
+    # it the join would add it on its side alone, and the two would no longer share the shuffle.
+    seeds = document_seeds(docs).where("seed is not null and doc_id is not null").repartition("seed")
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("latest")).where("source.doc_id < latest")
     matches = seeds.join(firsts, "seed").where("doc_id != source.doc_id").select(
         "doc_id", F.col("source.doc_id").alias("source_id"), "place", F.col("source.place").alias("source_place"))

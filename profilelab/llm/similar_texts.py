@@ -193,8 +193,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     members.write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
-    # Partitioned by shingle once; both the lists and the rows to tie to them use this.
-    prefixes = prefix_shingles(docs, loads).repartition("shingle")
+    # Partitioned by shingle once, for the lists and the rows to tie to them.  The filter drops nothing; without it the
+    # join would add it on its side alone, and the two would no longer share the shuffle.
+    prefixes = prefix_shingles(docs, loads).where("shingle is not null").repartition("shingle")
     lists = prefixes.groupBy("shingle").agg(F.min(F.struct("class", "n", "at")).alias("leader"), F.max("class").alias("last")).where("leader.class < last")
     prefixes.join(lists.drop("last"), "shingle").write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
