@@ -250,6 +250,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with each repeated passage left only in the document that has it first; all rows and columns stay."""
+    columns = docs.columns
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("repeated_spans"))  # bounded by the text's length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,9 +267,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                     follow = [*(start for start, _ in words[1:]), len(data)]
                     text = b"".join(data[start:end] for (start, _), end, kept in zip(words, follow, keep, strict=True) if kept).decode()
                 texts.append(text)
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).select(docs.columns)
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).select(columns)
 
-    return map_batches(docs.join(spans, "doc_id", "left").select(*docs.columns, "repeated_spans"), cut, docs.schema)
+    return map_batches(docs.join(spans, "doc_id", "left").select(*columns, "repeated_spans"), cut, docs.schema)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,8 @@ class KernelRidge:
         return np.hstack([np.cos(standard @ self.directions + self.shifts) * np.sqrt(2 / FEATURES), np.ones((len(standard), 1))])
 
     def raw(self, statistics: np.ndarray) -> np.ndarray:
+        if not len(self.mean):  # there was nothing to learn from
+            return np.full(len(statistics), 0.5)
         return np.clip(self.features(statistics) @ self.weights, 0, 1)
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
