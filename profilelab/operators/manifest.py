@@ -83,14 +83,18 @@ def build_manifest(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+#: Ids are kept as they are: outer spaces stay, quotes are doubled, and quoted fields may span lines.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
+
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Headed CSV ``photoid,label``; a null label is an empty field."""
-    manifest.select("photoid", "label").write.mode("overwrite").option("header", True).csv(path)
+    manifest.select("photoid", "label").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read a written manifest back as text columns ``photoid, label``."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
     first, second = raw.columns[0], raw.columns[1]
     return raw.select(F.col(first).alias("photoid"), F.col(second).alias("label"))
 

@@ -300,22 +300,27 @@ def column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _of_numeric_columns(job: ProfilingJob, values: DataFrame) -> DataFrame:
+    """``values`` of every numeric column; those of tables without rows have nulls."""
+    return job.numeric_columns().join(values, COLUMN_KEY, "left").select(*values.columns)
+
+
 def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample spread and population shape moments of numeric columns."""
     job = _job(spark, data_dir)
-    return prof.column_moments(job.freq, job.stats)
+    return _of_numeric_columns(job, prof.column_moments(job.freq, job.stats))
 
 
 def column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and interquartile range of numeric columns."""
     job = _job(spark, data_dir)
-    return prof.exact_quartiles(job.freq, job.stats)
+    return _of_numeric_columns(job, prof.exact_quartiles(job.freq, job.stats))
 
 
 def column_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least and greatest value of numeric columns, compared as numbers."""
     job = _job(spark, data_dir)
-    return job.stats.where(F.col("field_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY, "min", "max")
+    return _of_numeric_columns(job, job.stats.select(*COLUMN_KEY, "min", "max"))
 
 
 def column_length_range(spark: SparkSession, data_dir: str) -> DataFrame:

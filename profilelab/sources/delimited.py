@@ -55,10 +55,12 @@ def split_fields(text: Column, sep: Column) -> Column:
 
     The line gets one separator appended, and every field is then matched
     as ``("quoted"|unquoted)`` followed by exactly one separator, so each
-    match consumes at least one character and no field is skipped.
+    match consumes at least one character and no field is skipped.  The
+    quoted form never gives back what it has read (``*+``), which keeps very
+    long fields from exhausting the stack.
     """
     esc = _escaped(sep)
-    pattern = F.concat(F.lit('("(?:[^"]|"")*"|[^'), esc, F.lit("]*)"), esc)
+    pattern = F.concat(F.lit('("[^"]*+(?:""[^"]*+)*+"|[^'), esc, F.lit("]*)"), esc)
     raw = F.regexp_extract_all(F.concat(text, sep), pattern, F.lit(1))
     return F.transform(raw, _unquote)
 

@@ -56,9 +56,12 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
     ``parsed`` is ``from_json(text, schema-with-corrupt-record)``: the
     corrupt-record field catches truncated text and raw control characters,
-    ``json_object_keys`` rejects arrays, scalars and empty text.
+    ``json_object_keys`` rejects arrays, scalars and empty text.  Parsers stop
+    at the end of the first value, so whatever follows it only shows when the
+    text stands inside an array and inside an object.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & parsed[CORRUPT].isNull() & alone, F.lit(False))
 
 
 def parse_profile_requests(requests: DataFrame) -> DataFrame:

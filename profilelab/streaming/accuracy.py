@@ -11,21 +11,16 @@ from profilelab.functions.scores import argmax_class
 from profilelab.streaming.common import job_folders, run_available, table_stream
 
 
-def row_key(df: DataFrame):
-    """A digest of the whole row: identical deliveries share it."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-
-
 def start_run_accuracy(scored: DataFrame, store: str, checkpoint: str, trigger: dict | None = None):
     """Deduplicate identical rows (however far apart), then aggregate per run.
 
-    The de-duplication state holds one digest per distinct row (no
+    The de-duplication state holds every distinct row (no
     watermark can bound it, since a repeat may arrive at any time); use
     the RocksDB state store provider for large streams.  Late rows simply
     join their run's aggregate.
     """
     trigger = trigger or {"availableNow": True}
-    rows = scored.withColumn("_row", row_key(scored)).dropDuplicates(["_row"])
+    rows = scored.dropDuplicates()
     ev = rows.where(F.col("actual").isNotNull() & F.col("scores").isNotNull()).withColumn(
         "predicted", argmax_class(F.col("scores"))
     )

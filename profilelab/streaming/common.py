@@ -14,14 +14,22 @@ from profilelab.sources.tables import table_path
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read the Parquet files of table ``name`` in ``data_dir`` as a stream.
 
-    New files matching ``<name>*.parquet`` that land in the folder are
-    picked up by later micro-batches; the schema is fixed from the table.
+    A table is a folder of part files, where later micro-batches pick up new
+    ones, or a single file.  The schema is fixed from the table.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
