@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-SHINGLE_WORDS, KNOWN_WORDS = 5, 1_000_000
+SHINGLE_WORDS, KNOWN_WORDS = 5, 400_000
 MIX, FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 

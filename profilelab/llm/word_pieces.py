@@ -22,7 +22,7 @@ from profilelab.llm.byte_tokens import byte_letters
 from profilelab.sources.tables import read_table
 
 #: Longer words are counted each time; counts of others are remembered for this many words at most.
-WORD_BYTES, KNOWN_WORDS = 64, 1_000_000
+WORD_BYTES, KNOWN_WORDS = 64, 500_000
 
 
 class PieceCounter:
