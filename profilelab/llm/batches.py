@@ -20,6 +20,13 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches cut into shorter ones, for work whose results take much more memory than what it reads."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def text_groups(texts: Iterable[str | bytes | None], chars: int = GROUP_CHARS) -> Iterator[list]:
     """Consecutive texts in lists of about ``chars`` characters, so that what is built from a list stays small.
 

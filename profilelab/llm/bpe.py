@@ -22,14 +22,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilelab.llm.batches import map_batches, text_groups, tokenizer_file
+from profilelab.llm.batches import in_parts, map_batches, text_groups, tokenizer_file
 from profilelab.llm.byte_tokens import byte_letters
 from profilelab.sources.tables import read_table
 
 NEVER = np.iinfo(np.int64).max
 NO_MERGE, SHORT_WORD = (NEVER, -1), 40
 #: Longer stretches are encoded each time; the ids of others are remembered for this many stretches at most.
-STRETCH_BYTES, KNOWN_STRETCHES = 64, 800_000
+STRETCH_BYTES, KNOWN_STRETCHES = 64, 400_000
 
 
 class WordEndBpe:
@@ -63,9 +63,6 @@ class WordEndBpe:
         self.inner = {text: i for text, i in whole.items() if not text.endswith(self.end)}
         self.final = {text[:-len(self.end)]: i for text, i in whole.items() if text.endswith(self.end)}
         self.longest = max(map(len, [*self.inner, *self.final]))
-        self.texts = np.empty(size, dtype=object)
-        for text, i in [*vocab.items(), *self.special.items()]:
-            self.texts[i] = text
 
     def _sound(self, token: int) -> bool:
         """Whether merging the letters of a token gives this token again."""
@@ -196,6 +193,16 @@ def known_stretches(tokenizer_json: str) -> KnownStretches:
     return KnownStretches(WordEndBpe(tokenizer_json))
 
 
+@functools.lru_cache(maxsize=2)
+def token_texts(tokenizer_json: str) -> np.ndarray:
+    """The text of every token, by id."""
+    described = json.loads(tokenizer_json)
+    tokens = {i: text for text, i in described["model"]["vocab"].items()} | {t["id"]: t["content"] for t in described["added_tokens"]}
+    texts = np.empty(max(tokens) + 1, dtype=object)
+    texts[list(tokens)] = list(tokens.values())
+    return texts
+
+
 def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids``: the tokens of every whole text, as the tokenizers library gives them.
 
@@ -206,7 +213,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_stretches(shipped.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             encoded = []
             for group in text_groups(text.as_py() for text in batch.column(1)):
                 stretches = [text.encode().split() if text else [] for text in group]
@@ -232,8 +239,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     shipped = encoded.sparkSession.sparkContext.broadcast(tokenizer_file("word_bpe_49k.json", tokenizer))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = known_stretches(shipped.value).bpe.texts
-        for batch in batches:
+        texts = token_texts(shipped.value)
+        for batch in in_parts(batches):
             decoded = [" ".join(texts[ids.values.to_numpy()]) if ids.is_valid else "" for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], names=[*batch.schema.names, "text"])
 
