@@ -10,7 +10,9 @@ sections of the hash range; those left are compared in full, once.
 A large group of near duplicates has too many pairs.  Each prefix shingle
 therefore first ties its classes to one leader, then to another; afterwards only
 pairs that the links found do not connect yet are compared, which loses no
-component.
+component.  The first leader is the class with the fewest rarer shingles: edited
+copies have rare shingles of their own, the text that they come from has not, and
+it is closer to each of them than they are to one another.
 """
 
 from __future__ import annotations
@@ -196,8 +198,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # Partitioned by shingle once, for the lists and the rows to tie to them.  The filter drops nothing; without it the
     # join would add it on its side alone, and the two would no longer share the shuffle.
     prefixes = prefix_shingles(docs, loads).where("shingle is not null").repartition("shingle")
-    lists = prefixes.groupBy("shingle").agg(F.min(F.struct("class", "n", "at")).alias("leader"), F.max("class").alias("last")).where("leader.class < last")
-    prefixes.join(lists.drop("last"), "shingle").write.parquet(f"{path}/met")
+    lists = prefixes.groupBy("shingle").agg(F.min(F.struct("at", "class", "n")).alias("leader"), F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
+    prefixes.join(lists.select("shingle", "leader"), "shingle").write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
     links = linked_pairs(possible_pairs(met.where("leader.class != class"), "leader.class", "leader.n", "leader.at"), classes, docs)
 
