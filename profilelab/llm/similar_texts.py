@@ -4,8 +4,8 @@ Documents with the same shingles form a class, and classes are compared.  Two
 sets that share at least three quarters of their union share a shingle among the
 first quarter of each, in any common order.  The order puts rare shingles first,
 so these prefixes seldom meet by chance.  Pairs that meet pass filters on their
-sizes, on the place where they met, and on how their shingles spread over
-sections of the hash range; those left are compared in full, once.
+sizes, on the place where they met, and on the sections of the hash range that
+hold an odd number of their shingles; those left are compared in full, once.
 
 A large group of near duplicates has too many pairs.  Each prefix shingle
 therefore first ties its classes to one leader, then to another; afterwards only
@@ -33,14 +33,24 @@ from profilelab.sources.tables import read_table
 
 #: Shingles are counted in this many groups (a power of two) to tell rare from common ones: 8 MB, whatever the corpus.
 GROUP_BITS, SUM_ROWS = 20, 256
-#: Sections of the hash range whose counts are compared before whole sets.
-SECTION_BITS = 7
 #: So many ids, 8 bytes each, may be sent to every executor; beyond that they are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 #: Overlap that a pair with these sizes needs: 100 * overlap >= 75 * union, written without the union.
 ENOUGH = "7 * ({overlap}) >= 3 * ({a} + {b})"
 
 
+def odd_sections(found: np.ndarray) -> bytes:
+    """One bit for each section of the hash range: whether it holds an odd number of the shingles.
+
+    There are four to eight sections for each shingle, so two differences seldom hide each other.
+    """
+    bits = max(3, (4 * len(found)).bit_length())
+    places, times = np.unique(found >> np.uint64(64 - bits), return_counts=True)
+    odd = np.zeros(1 << bits, dtype=np.uint8)
+    odd[places[times % 2 == 1].astype(np.int64)] = 1
+    return np.packbits(odd).tobytes()
+
+
 def measure_sets(docs: DataFrame) -> DataFrame:
     """One pass over all texts, with two kinds of rows.
 
@@ -57,8 +67,7 @@ def measure_sets(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = shingle_set(text.as_py())
                 np.add.at(totals, found >> np.uint64(64 - GROUP_BITS), 1)
-                sections = np.bincount(found >> np.uint64(64 - SECTION_BITS), minlength=1 << SECTION_BITS).astype("<u4")
-                rows.append((doc_id, len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63 if len(found) else None, sections.tobytes(), None, None))
+                rows.append((doc_id, len(found), xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63 if len(found) else None, odd_sections(found), None, None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
         if totals.any():
@@ -109,13 +118,17 @@ def prefix_shingles(docs: DataFrame, loads: np.ndarray) -> DataFrame:
     return map_batches(docs.select("text"), prefixes, "shingle bigint, class bigint, n bigint, at bigint")
 
 
-def differ_too_much(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether section counts alone show that two sets can't be linked.
+def differ_too_much(a: bytes, b: bytes, sizes: int) -> bool:
+    """Whether odd sections alone show that two sets can't be linked.
 
-    The counts of two sets differ by at most the number of shingles that only
-    one of them has, and linked sets have at most a seventh of both sizes there.
+    At most as many sections differ as there are shingles that only one of the
+    sets has, and linked sets have at most a seventh of both sizes there.
     """
-    return 7 * np.abs(a - b).sum(axis=1) > sizes
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        halves = np.unpackbits(np.frombuffer(b, dtype=np.uint8)).reshape(-1, 2)
+        b = np.packbits(halves[:, 0] ^ halves[:, 1]).tobytes()
+    return 7 * (int.from_bytes(a) ^ int.from_bytes(b)).bit_count() > sizes
 
 
 def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -131,10 +144,10 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 2_000) for i in range(0, batch.num_rows, 2_000)):
-                a, b = (np.frombuffer(b"".join(part.column(f"sections_{x}").to_pylist()), "<u4").astype(np.int64).reshape(part.num_rows, -1) for x in "ab")
-                apart = differ_too_much(a, b, part.column("n_a").to_numpy() + part.column("n_b").to_numpy())
-                yield part.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(~apart))
+            sizes = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()).tolist()
+            sections = zip(batch.column("sections_a"), batch.column("sections_b"), sizes, strict=True)
+            near = [not differ_too_much(a.as_py(), b.as_py(), size) for a, b, size in sections]
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(near, pa.bool_()))
 
     map_batches(sized, filtered, "a bigint, b bigint, doc_a bigint, doc_b bigint").write.parquet(f"{path}/left")
     left = spark.read.parquet(f"{path}/left")
