@@ -178,8 +178,13 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
 
 
 def possible_pairs(met: DataFrame, other: str, n: str, at: str) -> DataFrame:
-    """Pairs of classes that met at a shingle and may still overlap enough, by their sizes and the places where they met."""
-    overlap = f"least(at, {at}) + least(n - at, {n} - {at})"
+    """Pairs of classes that met at a shingle and may still overlap enough, by their sizes and the places where they met.
+
+    Two sets share nothing before the first shingle that they share, so what
+    follows it in each bounds their overlap.  Linked sets pass at that shingle;
+    that they may fail at later ones loses nothing.
+    """
+    overlap = f"least(n - at, {n} - {at})"
     return met.where(ENOUGH.format(overlap=overlap, a="n", b=n)).select(F.least("class", other).alias("a"), F.greatest("class", other).alias("b")).distinct()
 
 
