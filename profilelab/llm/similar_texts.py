@@ -42,9 +42,9 @@ ENOUGH = "7 * ({overlap}) >= 3 * ({a} + {b})"
 def odd_sections(found: np.ndarray) -> bytes:
     """One bit for each section of the hash range: whether it holds an odd number of the shingles.
 
-    There are four to eight sections for each shingle, so two differences seldom hide each other.
+    There are two to four sections for each shingle, so two differences seldom hide each other.
     """
-    bits = max(3, (4 * len(found)).bit_length())
+    bits = max(3, (2 * len(found)).bit_length())
     places, times = np.unique(found >> np.uint64(64 - bits), return_counts=True)
     odd = np.zeros(1 << bits, dtype=np.uint8)
     odd[places[times % 2 == 1].astype(np.int64)] = 1
@@ -72,7 +72,8 @@ def measure_sets(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
         if totals.any():
             none = [None] * SUM_ROWS
-            columns = [none, none, none, none, range(SUM_ROWS), [row.tobytes() for row in totals.reshape(SUM_ROWS, -1)]]
+            short = totals.astype(np.min_scalar_type(totals.max())).reshape(SUM_ROWS, -1)
+            columns = [none, none, none, none, range(SUM_ROWS), [row.tobytes() for row in short]]
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=names)
 
     return map_batches(docs, measure, "doc_id bigint, n bigint, class bigint, sections binary, row int, loads binary")
@@ -84,7 +85,9 @@ def shingle_loads(measured: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, loads in zip(batch.column("row").to_pylist(), batch.column("loads"), strict=True):
-                totals[row] = totals.get(row, 0) + np.frombuffer(loads.as_py(), dtype=np.int64)
+                loads = loads.as_py()
+                counts = np.frombuffer(loads, dtype=f"u{len(loads) * SUM_ROWS >> GROUP_BITS}").astype(np.int64)
+                totals[row] = totals.get(row, 0) + counts
         if totals:
             yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([total.tobytes() for total in totals.values()])], names=["row", "loads"])
 
@@ -94,9 +97,10 @@ def shingle_loads(measured: DataFrame) -> np.ndarray:
 
 
 def prefix_shingles(docs: DataFrame, loads: np.ndarray) -> DataFrame:
-    """The rarest quarter of each class's shingles: ``shingle``, ``class``, its size ``n`` and the shingle's place ``at``.
+    """The rarest quarter of each class's shingles: ``shingle``, its place ``at``, ``class`` and the size ``n`` of that.
 
-    A task gives the prefix of a class once, however many copies it reads.
+    A task gives the prefix of a class once, however many copies it reads.  The
+    columns that differ from row to row come first: shuffled rows then compress better.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(loads)
 
@@ -110,12 +114,12 @@ def prefix_shingles(docs: DataFrame, loads: np.ndarray) -> DataFrame:
                 if len(found) and own not in seen:
                     seen.add(own)
                     order = np.lexsort((found, shipped.value[found >> np.uint64(64 - GROUP_BITS)]))[:len(found) // 4 + 1]
-                    parts.append((found[order].view(np.int64), np.full(len(order), own), np.full(len(order), len(found)), np.arange(len(order))))
+                    parts.append((found[order].view(np.int64), np.arange(len(order)), np.full(len(order), own), np.full(len(order), len(found))))
             if parts:
                 columns = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
-                yield from pa.Table.from_arrays(columns, names=["shingle", "class", "n", "at"]).to_batches(max_chunksize=100_000)
+                yield from pa.Table.from_arrays(columns, names=["shingle", "at", "class", "n"]).to_batches(max_chunksize=100_000)
 
-    return map_batches(docs.select("text"), prefixes, "shingle bigint, class bigint, n bigint, at bigint")
+    return map_batches(docs.select("text"), prefixes, "shingle bigint, at bigint, class bigint, n bigint")
 
 
 def differ_too_much(a: bytes, b: bytes, sizes: int) -> bool:
@@ -131,6 +135,13 @@ def differ_too_much(a: bytes, b: bytes, sizes: int) -> bool:
     return 7 * (int.from_bytes(a) ^ int.from_bytes(b)).bit_count() > sizes
 
 
+def only_listed(df: DataFrame, column: str, listed: DataFrame, path: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in the only column of ``listed``, which is stored under ``path``."""
+    listed.toDF(column).distinct().write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return df.join(F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored, column, "left_semi")
+
+
 def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a`` and ``b``, classes) whose sets overlap enough, each tested once.
 
@@ -139,6 +150,10 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     """
     spark = pairs.sparkSession
     path = scratch_path(spark, "pairs")
+    pairs.write.parquet(f"{path}/met")
+    pairs = spark.read.parquet(f"{path}/met")
+    only_listed(classes, "class", pairs.select("a").union(pairs.select("b")), f"{path}/ends").write.parquet(f"{path}/classes")
+    classes = spark.read.parquet(f"{path}/classes")
     side = lambda name: classes.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("sections").alias(f"sections_{name}"), F.col("member").alias(f"doc_{name}"))
     sized = pairs.join(side("a"), "a").join(side("b"), "b").where(ENOUGH.format(overlap="least(n_a, n_b)", a="n_a", b="n_b"))
 
@@ -151,17 +166,14 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
 
     map_batches(sized, filtered, "a bigint, b bigint, doc_a bigint, doc_b bigint").write.parquet(f"{path}/left")
     left = spark.read.parquet(f"{path}/left")
-    wanted = left.select(F.col("doc_a").alias("doc_id")).union(left.select("doc_b")).distinct()
-    wanted.write.parquet(f"{path}/documents")
-    wanted = spark.read.parquet(f"{path}/documents")
-    few = wanted.count() <= BROADCAST_IDS
+    wanted = only_listed(docs.select("doc_id", "text"), "doc_id", left.select("doc_a").union(left.select("doc_b")), f"{path}/documents")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py()).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "set"])
 
-    map_batches(docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id"), sets, "doc_id bigint, set binary").write.parquet(f"{path}/sets")
+    map_batches(wanted, sets, "doc_id bigint, set binary").write.parquet(f"{path}/sets")
     whole = spark.read.parquet(f"{path}/sets").dropDuplicates(["doc_id"])
     both = left.join(whole.withColumnsRenamed({"doc_id": "doc_a", "set": "set_a"}), "doc_a").join(whole.withColumnsRenamed({"doc_id": "doc_b", "set": "set_b"}), "doc_b")
 
