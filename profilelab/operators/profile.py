@@ -6,11 +6,13 @@ Input cells have one row per (source, column, data row):
 the column's stored type class (null when it must be inferred from the
 text, as for delimited files).
 
-Every metric is derived from one frequency table, the count of each
+Metrics that need distinct values are derived from one frequency table, the count of each
 distinct ``(source, column, value)``.  That aggregation is partial on the
 map side, so repeated values (and a hot value holding a large share of a
 column) shrink before the shuffle, and the source is scanned once for all
-columns and metrics: later steps reuse the same shuffle output.
+columns and metrics: later steps reuse the same shuffle output.  Counts,
+lengths, types and ranges alone come straight from the cells
+(``column_summary``), with one small row per task and column to shuffle.
 """
 
 from __future__ import annotations
@@ -21,38 +23,66 @@ from pyspark.sql import types as T
 
 from profilelab.functions.grammar import DOUBLE, INTEGER, NULL, NUMERIC_TYPES, STRING, number_value, value_class
 from profilelab.operators.quantiles import exact_quantiles
+from profilelab.session import cut_lineage
+from profilelab.sources.tables import broadcast_small
 
 SOURCE_KEY = ["location", "separator", "header"]
 COLUMN_KEY = [*SOURCE_KEY, "field_index"]
 TOP_K = 10
+VALUE_CLASSES = [NULL, INTEGER, DOUBLE, STRING]
 
 FREQ_LIST_TYPE = T.ArrayType(
     T.StructType([T.StructField("value", T.StringType()), T.StructField("n", T.LongType())])
 )
 
 
-def value_frequencies(cells: DataFrame) -> DataFrame:
-    """Count every distinct cell text per column, nulls included as one group.
-
-    Adds the per-value attributes used downstream: ``value_class``, ``x``
-    (the number, for numeric text or numeric stored types) and ``length``
-    in code points.  Value attributes are computed once per distinct value,
-    after the reduction.
-    """
-    freq = cells.groupBy(*COLUMN_KEY, "static_type", "value").agg(F.count(F.lit(1)).alias("n"))
+def value_attributes() -> list[Column]:
+    """``value_class``, ``x`` (the number, for numeric text or numeric stored types) and ``length`` of a cell text."""
     value = F.col("value")
     static = F.col("static_type")
     vclass = F.when(value.isNull(), F.lit(NULL)).when(static.isNotNull(), static).otherwise(value_class(value))
     x = F.when(static.isin(*NUMERIC_TYPES), value.cast("double")).when(static.isNull(), number_value(value))
-    return freq.select(
-        *COLUMN_KEY,
-        "static_type",
-        "value",
-        "n",
-        vclass.alias("value_class"),
-        x.alias("x"),
-        F.length(value).alias("length"),
+    return [vclass.alias("value_class"), x.alias("x"), F.length(value).alias("length")]
+
+
+def column_summary(cells: DataFrame) -> DataFrame:
+    """Cells per value class, type class, lengths and range of every column with cells, in one pass.
+
+    Distinct values are not counted, so each task sends one row per column.
+    """
+    described = cells.select(*COLUMN_KEY, "static_type", *value_attributes())
+    summed = described.groupBy(*COLUMN_KEY).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.col("value_class") == name).alias(name) for name in VALUE_CLASSES],
+        F.max("static_type").alias("static_type"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    )
+    filled = F.col("row_count") - F.col(NULL)
+    inferred = (
+        F.when((filled == 0) | (F.col(STRING) > 0), F.lit(STRING))
+        .when(F.col(DOUBLE) > 0, F.lit(DOUBLE))
+        .otherwise(F.lit(INTEGER))
     )
+    return summed.withColumn("field_type", F.coalesce("static_type", inferred)).withColumn("null_count", F.col(NULL))
+
+
+def class_counts(summary: DataFrame) -> DataFrame:
+    """Cells per value class that occurs in a column, from ``column_summary``."""
+    entries = F.array(*[F.struct(F.lit(name).alias("value_class"), F.col(name).alias("n")) for name in VALUE_CLASSES])
+    return summary.select(*COLUMN_KEY, F.inline(entries)).where("n > 0")
+
+
+def value_frequencies(cells: DataFrame) -> DataFrame:
+    """Count every distinct cell text per column, nulls included as one group.
+
+    Adds ``value_attributes``, computed once per distinct value, after the
+    reduction.
+    """
+    freq = cells.groupBy(*COLUMN_KEY, "static_type", "value").agg(F.count(F.lit(1)).alias("n"))
+    return freq.select(*COLUMN_KEY, "static_type", "value", "n", *value_attributes())
 
 
 def column_stats(freq: DataFrame) -> DataFrame:
@@ -96,8 +126,8 @@ def column_moments(freq: DataFrame, stats: DataFrame) -> DataFrame:
     """Sample variance and standard deviation, population skewness and kurtosis.
 
     Central moments are summed in a second pass over the frequency table
-    around the exact mean (two-pass, numerically stable).  The per-column
-    statistics table has one row per column, so the join is broadcast.
+    around the exact mean (two-pass, numerically stable).  The means are
+    broadcast, so each task sums its share of a column before the shuffle.
     """
     numeric = stats.where(F.col("field_type").isin(*NUMERIC_TYPES)).select(
         *COLUMN_KEY, "n_values", "mean", "min", "max"
@@ -105,7 +135,7 @@ def column_moments(freq: DataFrame, stats: DataFrame) -> DataFrame:
     d = F.col("x") - F.col("mean")
     sums = (
         freq.where(F.col("x").isNotNull())
-        .join(numeric.select(*COLUMN_KEY, "mean"), COLUMN_KEY)
+        .join(broadcast_small(numeric.select(*COLUMN_KEY, "mean")), COLUMN_KEY)
         .groupBy(*COLUMN_KEY)
         .agg(
             F.sum(F.col("n") * d * d).alias("_m2"),
@@ -142,7 +172,7 @@ def exact_quartiles(freq: DataFrame, stats: DataFrame) -> DataFrame:
     of a column, however many distinct values it has.
     """
     numeric = stats.where(F.col("field_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY)
-    values = freq.where(F.col("x").isNotNull()).join(numeric, COLUMN_KEY, "left_semi").select(*COLUMN_KEY, "x", "n")
+    values = freq.where(F.col("x").isNotNull()).join(broadcast_small(numeric), COLUMN_KEY, "left_semi").select(*COLUMN_KEY, "x", "n")
     q = exact_quantiles(values, COLUMN_KEY, [0.25, 0.5, 0.75])
     return with_spread(
         numeric.join(q, COLUMN_KEY, "left").select(
@@ -225,7 +255,7 @@ def profile(columns: DataFrame, freq: DataFrame, row_counts: DataFrame, stats: D
     (so a source without data rows still gets one row per column, with zero
     counts and null statistics).
     """
-    stats = stats if stats is not None else column_stats(freq)
+    stats = stats if stats is not None else cut_lineage(column_stats(freq))
     moments = column_moments(freq, stats)
     quartiles = exact_quartiles(freq, stats)
     top = ranked_values(freq, ascending=False)

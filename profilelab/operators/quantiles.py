@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilelab.session import checkpoint_root
+from profilelab.sources.tables import broadcast_small
 
 BUCKETS = 1 << 16
 LEAF_VALUES = 50_000
@@ -59,7 +60,7 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float]) -> D
         bucket = F.when(F.col("b") > F.col("a"),
                         F.least(F.floor((F.col("x") - F.col("a")) / width), F.lit(BUCKETS - 1))).otherwise(F.lit(0))
         counted = (
-            values.join(open_, keys)
+            values.join(broadcast_small(open_), keys)
             .where((F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b")))
             .groupBy(*keys, "r", "base", bucket.alias("bucket"))
             .agg(F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("d"), F.min("x").alias("lo"), F.max("x").alias("hi"))
@@ -71,7 +72,7 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs: list[float]) -> D
                                 (F.col("base") + F.col("_cum") - F.col("cnt")).alias("base"),
                                 F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(F.col("d")).alias("distinct"))
         state = state.where(F.col("distinct") <= LEAF_VALUES).unionByName(refined).checkpoint(eager=True)
-    inside = values.join(state, keys).where((F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b")))
+    inside = values.join(broadcast_small(state), keys).where((F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b")))
     leaf = inside.groupBy(*keys, "r", "base", "x").agg(F.sum("n").alias("cnt"))
     w = Window.partitionBy(*keys, "r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     located = leaf.withColumn("_cum", F.sum("cnt").over(w)).where(

@@ -164,12 +164,18 @@ class ProfilingJob:
 
     @cached_property
     def row_counts(self) -> DataFrame:
+        """Data rows and column count of every source, without counting distinct values."""
+        return self.source_sizes(self.summary)
+
+    def source_sizes(self, stats: DataFrame) -> DataFrame:
         """Data rows and column count of every source.
 
         Every data row has exactly one cell at position 0, so the row count
-        is read off the frequency table; sources without data rows count 0.
+        is that of the first column in ``stats`` (``summary``, or the
+        statistics of a job that has them anyway); sources without data rows
+        count 0.
         """
-        first = self.freq.where(F.col("field_index") == 0).groupBy(*SOURCE_KEY).agg(F.sum("n").alias("n"))
+        first = stats.where(F.col("field_index") == 0).select(*SOURCE_KEY, F.col("row_count").alias("n"))
         widths = self.heads.select(*SOURCE_KEY, F.col("width").cast("int").alias("column_count"))
         pwidths = self._parquet_union(
             lambda loc, t: self.spark.createDataFrame([(loc, len(t.columns))], "location string, column_count int")
@@ -206,6 +212,11 @@ class ProfilingJob:
         )
         return delim.unionByName(tables)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Counts, types, lengths and ranges of all columns (see ``operators.profile.column_summary``)."""
+        return self.materialize(self.attach_headers(prof.column_summary(self.keyed_cells())))
+
     @cached_property
     def freq(self) -> DataFrame:
         """Frequency table of all sources (see ``operators.profile``)."""
@@ -216,20 +227,20 @@ class ProfilingJob:
         return self.materialize(prof.column_stats(self.freq))
 
     # -- query results -----------------------------------------------------
-    def column_types(self) -> DataFrame:
-        return self.columns.join(self.stats.select(*COLUMN_KEY, "field_type"), COLUMN_KEY, "left").select(
+    def column_types(self, stats: DataFrame) -> DataFrame:
+        return self.columns.join(stats.select(*COLUMN_KEY, "field_type"), COLUMN_KEY, "left").select(
             *COLUMN_KEY,
             "field_name",
             F.coalesce("field_type", "static_type", F.lit(STRING)).alias("field_type"),
         )
 
-    def numeric_columns(self) -> DataFrame:
-        return self.column_types().where(F.col("field_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY)
+    def numeric_columns(self, stats: DataFrame) -> DataFrame:
+        return self.column_types(stats).where(F.col("field_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY)
 
     @cached_property
     def profiled(self) -> DataFrame:
         """Every metric of every column of every source (built once per job)."""
-        return prof.profile(self.columns, self.freq, self.row_counts, self.stats)
+        return prof.profile(self.columns, self.freq, self.source_sizes(self.stats), self.stats)
 
     def profile(self) -> DataFrame:
         return self.profiled
@@ -278,7 +289,8 @@ def ragged_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type class (INTEGER, DOUBLE or STRING) of every source column."""
-    return _job(spark, data_dir).column_types()
+    job = _job(spark, data_dir)
+    return job.column_types(job.summary)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +302,7 @@ def column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and populated share of every source column."""
     job = _job(spark, data_dir)
     rc = job.row_counts.select(*SOURCE_KEY, "row_count")
-    st = job.stats.select(*COLUMN_KEY, F.col("null_count").alias("nc"))
+    st = job.summary.select(*COLUMN_KEY, F.col("null_count").alias("nc"))
     out = job.columns.join(rc, SOURCE_KEY, "left").join(st, COLUMN_KEY, "left")
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
     nulls = F.coalesce(F.col("nc"), F.lit(0)).cast("bigint")
@@ -300,33 +312,33 @@ def column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _of_numeric_columns(job: ProfilingJob, values: DataFrame) -> DataFrame:
-    """``values`` of every numeric column; those of tables without rows have nulls."""
-    return job.numeric_columns().join(values, COLUMN_KEY, "left").select(*values.columns)
+def _of_numeric_columns(job: ProfilingJob, stats: DataFrame, values: DataFrame) -> DataFrame:
+    """``values`` of every column that is numeric by ``stats``; those of tables without rows have nulls."""
+    return job.numeric_columns(stats).join(values, COLUMN_KEY, "left").select(*values.columns)
 
 
 def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample spread and population shape moments of numeric columns."""
     job = _job(spark, data_dir)
-    return _of_numeric_columns(job, prof.column_moments(job.freq, job.stats))
+    return _of_numeric_columns(job, job.stats, prof.column_moments(job.freq, job.stats))
 
 
 def column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and interquartile range of numeric columns."""
     job = _job(spark, data_dir)
-    return _of_numeric_columns(job, prof.exact_quartiles(job.freq, job.stats))
+    return _of_numeric_columns(job, job.stats, prof.exact_quartiles(job.freq, job.stats))
 
 
 def column_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least and greatest value of numeric columns, compared as numbers."""
     job = _job(spark, data_dir)
-    return _of_numeric_columns(job, job.stats.select(*COLUMN_KEY, "min", "max"))
+    return _of_numeric_columns(job, job.summary, job.summary.select(*COLUMN_KEY, "min", "max"))
 
 
 def column_length_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortest and longest cell text (in code points) of every column."""
     job = _job(spark, data_dir)
-    st = job.stats.select(*COLUMN_KEY, "min_length", "max_length")
+    st = job.summary.select(*COLUMN_KEY, "min_length", "max_length")
     return job.columns.join(st, COLUMN_KEY, "left").select(
         *COLUMN_KEY, F.col("min_length").cast("int"), F.col("max_length").cast("int")
     )
@@ -386,7 +398,7 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per value class (NULL, INTEGER, DOUBLE, STRING) of every column."""
-    return prof.type_histogram(_job(spark, data_dir).freq)
+    return prof.class_counts(_job(spark, data_dir).summary)
 
 
 def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def source_reports(job: ProfilingJob) -> DataFrame:
     fields = profiled.groupBy(*SOURCE_KEY).agg(
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in REPORT_FIELDS]))).alias("fields")
     )
-    return job.row_counts.join(fields, SOURCE_KEY, "left").select(
+    return job.source_sizes(job.stats).join(fields, SOURCE_KEY, "left").select(
         *SOURCE_KEY, "row_count", "column_count",
         F.coalesce("fields", F.array().cast(fields.schema["fields"].dataType)).alias("fields"),
     )
@@ -158,7 +158,7 @@ def layout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column layout of every accepted request's source."""
     job = ProfilingJob.from_folder(spark, data_dir)
     acc = job.validated.where(F.col("status") == "accepted")
-    types = job.column_types()
+    types = job.column_types(job.summary)
     shapes = job.row_counts.select(*SOURCE_KEY, "column_count")
     layout = acc.join(types, SOURCE_KEY).join(shapes, SOURCE_KEY).select(
         "request_id",
@@ -245,7 +245,7 @@ def report_documents(job: ProfilingJob, metrics: DataFrame, clock: datetime.date
         ))).alias("_f")
     )
     acc = job.validated.where(F.col("status") == "accepted")
-    rows = job.row_counts.select(*SOURCE_KEY, "row_count")
+    rows = job.source_sizes(job.stats).select(*SOURCE_KEY, "row_count")
     doc = F.struct(
         F.col("request_id").alias("id"),
         F.struct(

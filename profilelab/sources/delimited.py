@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profilelab.sources.tables import broadcast_small
+
 SOURCE_KEY = ["location", "separator", "header"]
 
 # Row numbers are assigned inside blocks of this many line numbers, with
@@ -70,10 +72,9 @@ def source_lines(sources: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``sources`` holds ``location, separator, header``; a file read under
     several separators or header flags yields one copy per source.  The
-    join is on the file path: the source list is small and AQE broadcasts
-    it, and a skewed path is split by AQE's skew-join handling otherwise.
+    source list is broadcast, so lines are not shuffled by file.
     """
-    src = sources.select(*SOURCE_KEY)
+    src = broadcast_small(sources.select(*SOURCE_KEY))
     joined = clean_lines(lines).join(src, F.col("path") == F.col("location"))
     return joined.select(
         *SOURCE_KEY,
@@ -98,7 +99,7 @@ def source_heads(sources: DataFrame, lines: DataFrame) -> DataFrame:
     ``min_by``, pre-aggregated map-side), and only that line is split, so
     the per-line regular expression runs once per line overall.
     """
-    src = sources.select(*SOURCE_KEY)
+    src = broadcast_small(sources.select(*SOURCE_KEY))
     first = (
         clean_lines(lines).join(src, F.col("path") == F.col("location"))
         .groupBy(*SOURCE_KEY)
@@ -128,7 +129,7 @@ def source_columns(heads: DataFrame) -> DataFrame:
 
 def data_rows(split: DataFrame, heads: DataFrame) -> DataFrame:
     """Data lines of every source (the first line is dropped with a header)."""
-    h = heads.select(*SOURCE_KEY, "first_line_no", "width")
+    h = broadcast_small(heads.select(*SOURCE_KEY, "first_line_no", "width"))
     rows = split.join(h, SOURCE_KEY)
     return rows.where(~F.col("header") | (F.col("line_no") != F.col("first_line_no")))
 

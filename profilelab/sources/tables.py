@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: A table of more rows is joined by shuffling instead of being sent to every executor.
+BROADCAST_ROWS = 65_536
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def broadcast_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``BROADCAST_ROWS`` rows.
+
+    For stored tables with a short row per source or column: counting them is
+    cheap, and the large side of the join then stays where it is.
+    """
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
 def spread_for_compute(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots before CPU-heavy per-row work.
 
