@@ -6,7 +6,8 @@ service contain, so a migration can compare like with like):
 * typing by characters: a column is numeric when no non-null value holds
   anything but digits, ``+``, ``-`` and ``.`` (so ``2024-01-01`` is
   numeric and ``1e3`` is not); INTEGER without any ``.``, else DOUBLE;
-  stored tables report ``Numeric`` / ``String``;
+  stored tables report ``Numeric`` / ``String`` by the same rule, whatever
+  their columns' stored types;
 * moments and quartiles are ``ceil(round(x, 2))`` shown as doubles
   (``-0.79`` shows ``-0.0``); values that do not parse count as null;
 * the interquartile range comes from the rounded-up quartiles; its half is
@@ -84,9 +85,7 @@ def compat_metrics(freq: DataFrame, columns: DataFrame) -> DataFrame:
         .join(listed(top_w, "top"), COLUMN_KEY, "left").join(listed(bottom_w, "bottom"), COLUMN_KEY, "left")
     )
     stored = F.col("static_type").isNotNull()
-    numeric = F.when(stored, F.col("static_type").isin("INTEGER", "DOUBLE")).otherwise(
-        F.coalesce(F.col("char_numeric"), F.lit(False))
-    )
+    numeric = F.coalesce(F.col("char_numeric"), F.lit(False))
     field_type = F.when(stored, F.when(numeric, F.lit("Numeric")).otherwise(F.lit("String"))).otherwise(
         F.when(numeric & ~F.coalesce(F.col("has_dot"), F.lit(False)), F.lit("INTEGER"))
         .when(numeric, F.lit("DOUBLE")).otherwise(F.lit("STRING"))

@@ -52,10 +52,24 @@ def labelled_images_of(manifest: DataFrame, decoded: DataFrame, fail_on_corrupt:
     return manifest.join(valid, "photoid")
 
 
-def labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest rows (integer labels) paired with their decoded photo files."""
+def rows_without_file(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Manifest rows that name no file of the photo folder, decodable or not."""
+    return manifest.join(files.select(S.file_name(F.col("path")).alias("photoid")), "photoid", "left_anti")
+
+
+def labelled_images(
+    spark: SparkSession, data_dir: str, fail_on_corrupt: bool = False, missing_report: str | None = None
+) -> DataFrame:
+    """Manifest rows (integer labels) paired with their decoded photo files.
+
+    Rows without a file are left out and written to ``missing_report``, which
+    must not exist yet; by default a new folder under the checkpoint folder.  Rows whose file does not
+    decode are left out too, or raise with ``fail_on_corrupt``.
+    """
     manifest = photos.coerce_labels(spark, data_dir)
-    return labelled_images_of(manifest, decode_images(spark, data_dir)).select(
+    missing = rows_without_file(manifest, read_table(spark, data_dir, "image_files"))
+    missing.write.parquet(missing_report or scratch_path(spark, "rows-without-file"))
+    return labelled_images_of(manifest, decode_images(spark, data_dir), fail_on_corrupt).select(
         "photoid", "label", "path", "width", "height", "channels"
     )
 

@@ -91,5 +91,5 @@ def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, path: str, column: str = "document") -> None:
-    """Write one JSON document per line."""
-    documents.select(column).write.mode("overwrite").text(path)
+    """Write one JSON document per line to ``path``, which must not exist yet."""
+    documents.select(column).write.text(path)

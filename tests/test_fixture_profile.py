@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilelab.operators.compat import compat_metrics
+from profilelab.operators.profile import value_frequencies
 from profilelab.plans.profiling import ProfilingJob
+from profilelab.sources.files import frame_cells
 
 # Invented landing file: numbers written in several ways, a missing value,
 # a date column and a column that is constant.
@@ -95,3 +97,10 @@ def test_quotes_ragged_lines_and_duplicate_names(spark):
     got = {(r.line_no, r.field_index): r.value for r in cells.collect()}
     assert got[(2, 0)] == "x,1" and got[(2, 1)] == 'say "hi"' and got[(2, 2)] is None
     assert got[(3, 0)] == "p" and got[(3, 1)] is None and got[(4, 2)] == "s" and (4, 3) not in got
+
+
+def test_compat_types_of_stored_tables_follow_the_characters(spark):
+    table = spark.createDataFrame([("02139", 1.5, "Oslo"), (None, 2.0, "5 6")], "code string, price double, city string")
+    cells, columns = frame_cells(table, "t", "", True, typed=True)
+    types = {r.field_name: r.field_type for r in compat_metrics(value_frequencies(cells), columns).collect()}
+    assert types == {"code": "Numeric", "price": "Numeric", "city": "String"}

@@ -115,7 +115,7 @@ def test_split_counts_add_up(spark, sf001):
     assert +per_label == want
 
 
-def test_labelled_images_match_plain_python(spark, sf001):
+def test_labelled_images_match_plain_python(spark, sf001, tmp_path):
     files = pq.read_table(os.path.join(sf001, "image_files.parquet")).to_pylist()
     decoded = {f["path"].rsplit("/", 1)[-1]: (f["path"], decode_png(f["content"])) for f in files}
     manifest = [(r.photoid, r.label) for r in PH.coerce_labels(spark, sf001).collect()]
@@ -124,8 +124,13 @@ def test_labelled_images_match_plain_python(spark, sf001):
         if pid in decoded and decoded[pid][1] is not None:
             path, (w, h, c, _) = decoded[pid]
             want[(pid, label, path, w, h, c)] += 1
-    got = Counter(tuple(r) for r in IM.labelled_images(spark, sf001).collect())
+    report = str(tmp_path / "missing")
+    got = Counter(tuple(r) for r in IM.labelled_images(spark, sf001, missing_report=report).collect())
     assert got == want
+    missing = Counter((r.photoid, r.label) for r in spark.read.parquet(report).select("photoid", "label").collect())
+    assert missing and missing == Counter(row for row in manifest if row[0] not in decoded)
+    with pytest.raises(ValueError, match="do not decode"):
+        IM.labelled_images(spark, sf001, fail_on_corrupt=True)
     rgb = {r.path: r.rgb for r in IM.images_to_rgb(spark, sf001).limit(50).collect()}
     by_path = {f["path"]: f["content"] for f in files}
     for path, values in rgb.items():
