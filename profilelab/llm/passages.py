@@ -5,12 +5,16 @@ eight neighbours is kept, so that any 13 words in common share a seed.  Each
 seed ties the documents that have it to the first of them.  Ordered matches of
 two documents are chained, at a cost for gaps, and each chain is aligned word by
 word to find where the passage begins and ends and how much of it agrees.
+
+The first document with a seed may have only a part of the passage.  So runs of
+as many words as the shortest passage are also tied to the first document that
+has the whole run; only runs whose seeds all repeat can occur twice.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ LEAST_WORDS, LEAST_SIMILARITY = 50, 0.75
 GAP_COST, LEAST_CHAIN = 0.5, 10
 #: Words on each side of a chain into which an alignment may extend it, and how many must agree after a changed one.
 MARGIN, RESUME = 200, 4
+#: Repeated seeds are marked in a map of so many bits; seeds that share a bit cost time but lose nothing.
+MAP_BITS = 27
 #: So many ids may be sent to every executor; beyond that they are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
@@ -46,12 +52,12 @@ def seed_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return seeds[new], places[new]
 
 
-def document_seeds(docs: DataFrame) -> DataFrame:
+def document_seeds(docs: DataFrame, seeds_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]] = seed_places) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                seeds, places = seed_places(split_words(text.as_py()))
+                seeds, places = seeds_of(split_words(text.as_py()))
                 parts.append((seeds.view(np.int64), np.full(len(seeds), doc_id, dtype=np.int64), places.astype(np.int32)))
             if parts:
                 columns = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
@@ -60,6 +66,39 @@ def document_seeds(docs: DataFrame) -> DataFrame:
     return map_batches(docs, find, "seed bigint, doc_id bigint, place int")
 
 
+def seed_map(repeated: DataFrame) -> np.ndarray:
+    """A bit for each of the 2 ** MAP_BITS values that the last bits of a seed can have: whether a repeated seed has it."""
+    bit = F.col("seed").bitwiseAND((1 << MAP_BITS) - 1) + 1
+    parts = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = np.zeros((1 << MAP_BITS) // 8, dtype=np.uint8)
+    for row in parts.collect():  # at most 16 MB, whatever the number of seeds
+        start = (row["part"] - 1) * len(row["bits"])
+        found[start:start + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return found
+
+
+def repeatable_runs(words: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the runs of LEAST_WORDS words that may occur elsewhere, given the map of repeated seeds.
+
+    Wherever a run occurs, it has the same seeds, but for those so near its ends
+    that the words around it have a say in their choice.
+    """
+    if len(words) < LEAST_WORDS:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    seeds, places = seed_places(words)
+    bits = (seeds & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
+    single = np.zeros(len(words) + 1, dtype=np.int64)
+    single[places + 1] = (repeated[bits >> 3] >> (bits & 7) & 1) == 0
+    single = single.cumsum()
+    starts = np.arange(len(words) - LEAST_WORDS + 1)
+    starts = starts[single[starts + LEAST_WORDS - SEED_WORDS - WINDOW + 2] == single[starts + WINDOW - 1]]
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64), starts
+    runs = word_grams(words, LEAST_WORDS)[starts]
+    new = np.append(True, runs[1:] != runs[:-1])
+    return runs[new], starts[new]
+
+
 class PrefixMaximum:
     """A Fenwick tree: the greatest value set so far at any place up to a given one."""
 
@@ -80,17 +119,17 @@ class PrefixMaximum:
         return found
 
 
-def chains(places: np.ndarray, sources: np.ndarray) -> list[tuple[int, int, int, int]]:
+def chains(places: np.ndarray, sources: np.ndarray, words: int = SEED_WORDS) -> list[tuple[int, int, int, int]]:
     """Chains of matches in the order of both texts: first and last word (exclusive) in the one and in the other.
 
-    ``places`` ascend.  Neighbouring matches at one distance are a stretch; a
+    ``places`` ascend, and each match has so many ``words``.  Neighbouring matches at one distance are a stretch; a
     stretch follows the one before it that gives the best total, where each
     word in between costs GAP_COST.
     """
-    breaks = np.flatnonzero((np.diff(places - sources) != 0) | (np.diff(places) > SEED_WORDS + WINDOW)) + 1
+    breaks = np.flatnonzero((np.diff(places - sources) != 0) | (np.diff(places) > words + WINDOW)) + 1
     first, last = np.append(0, breaks), np.append(breaks, len(places)) - 1
-    begin, end = places[first].tolist(), (places[last] + SEED_WORDS).tolist()
-    source, source_end = sources[first].tolist(), (sources[last] + SEED_WORDS).tolist()
+    begin, end = places[first].tolist(), (places[last] + words).tolist()
+    source, source_end = sources[first].tolist(), (sources[last] + words).tolist()
     ranks = {value: i for i, value in enumerate(sorted({*source, *source_end}))}
     tree, totals, before = PrefixMaximum(len(ranks)), [], []
     waiting = sorted(range(len(begin)), key=end.__getitem__)  # a stretch can be followed once it has ended
@@ -117,7 +156,7 @@ def chains(places: np.ndarray, sources: np.ndarray) -> list[tuple[int, int, int,
     return found
 
 
-def find_chains(matches: DataFrame) -> DataFrame:
+def find_chains(matches: DataFrame, words: int = SEED_WORDS) -> DataFrame:
     """Chains per document and source; matches stream through in order, and a task holds one pair at a time."""
     names = ["doc_id", "source_id", "first", "last", "source_first", "source_last"]
 
@@ -136,7 +175,7 @@ def find_chains(matches: DataFrame) -> DataFrame:
 
     def chained(table: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = [(*table[start, :2].tolist(), *found) for start, end in zip([0, *cuts[:-1]], cuts, strict=True)
-                for found in chains(table[start:end, 2], table[start:end, 3]) if found[1] - found[0] >= LEAST_CHAIN]
+                for found in chains(table[start:end, 2], table[start:end, 3], words) if found[1] - found[0] >= LEAST_CHAIN]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)], names=names)
 
@@ -229,6 +268,15 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
     return map_batches(found, align, ", ".join(f"{name} bigint" for name in names) + ", similarity double").distinct()
 
 
+def tied_to_first(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents have, each with the first of these documents and the seed's first place there."""
+    # Partitioned by seed once, for the first documents and the rows to tie to them.  The filter drops nothing; without
+    # it the join would add it on its side alone, and the two would no longer share the shuffle.
+    seeds = seeds.where("seed is not null and doc_id is not null").repartition("seed")
+    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("latest")).where("source.doc_id < latest")
+    return seeds.join(firsts, "seed").select("seed", "doc_id", F.col("source.doc_id").alias("source_id"), "place", F.col("source.place").alias("source_place"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least 50 words that a document shares with an earlier one (by doc_id), changed words included.
 
@@ -239,13 +287,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    # Partitioned by seed once, for the first documents and the rows to tie to them.  The filter drops nothing; without
-    # it the join would add it on its side alone, and the two would no longer share the shuffle.
-    seeds = document_seeds(docs).where("seed is not null and doc_id is not null").repartition("seed")
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("latest")).where("source.doc_id < latest")
-    matches = seeds.join(firsts, "seed").where("doc_id != source.doc_id").select(
-        "doc_id", F.col("source.doc_id").alias("source_id"), "place", F.col("source.place").alias("source_place"))
-    return aligned_passages(find_chains(matches), docs)
+    spark = docs.sparkSession
+    path = scratch_path(spark, "seeds")
+    tied_to_first(document_seeds(docs)).write.parquet(path)
+    repeated = spark.read.parquet(path)
+    shipped = spark.sparkContext.broadcast(seed_map(repeated))
+    runs = tied_to_first(document_seeds(docs, lambda words: repeatable_runs(words, shipped.value)))
+    found = find_chains(repeated.where("doc_id != source_id")).union(find_chains(runs.where("doc_id != source_id"), LEAST_WORDS))
+    return aligned_passages(found.distinct(), docs)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from profilelab.llm.components import connected_components
 from profilelab.llm.exact_copies import bucket_directory, mark_copies
 from profilelab.llm.passages import chains, edit_distance, repeated_passages, without_passages
 from profilelab.llm.similar_texts import similar_groups
+from tests.llm.conftest import prose
 
 import numpy as np
 
@@ -76,6 +77,18 @@ def test_passages(docs, texts):
     assert left[6].split() == texts[6].split()[:20] + texts[6].split()[90:]
 
 
+def test_passages_whose_parts_occur_earlier(spark):
+    rows, whole = [], {}
+    for n in range(0, 400, 10):  # made-up passages; two or three earlier documents have parts of each
+        words, parts = prose(1000 + n, 60).split(), [(0, 30), (30, 60)] if n % 20 else [(0, 20), (20, 40), (40, 60)]
+        parts = [(0, 45), (15, 60)] if n % 30 == 0 else parts
+        rows += [(n + i, f"{prose(2000 + n + i, 30)} {' '.join(words[a:b])} {prose(3000 + n + i, 30)}") for i, (a, b) in enumerate(parts)]
+        rows += [(n + i, f"{prose(2000 + n + i, 20 + i)} {' '.join(words)} {prose(3000 + n + i, 30)}") for i in (5, 6)]
+        whole[n + 6, n + 5] = (26, 86)
+    found = {(row.doc_id, row.source_id): (row.first_word, row.last_word) for row in repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == whole
+
+
 def test_chains_skip_what_is_out_of_order():
     places, sources = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 500, 131, 141])
     assert (0, 46, 100, 147) in chains(places, sources)
