@@ -1,10 +1,10 @@
 """Passages that repeat across documents, also with small changes.
 
-Texts are compared by seeds: hashes of six words, of which the smallest in every
-eight neighbours is kept, so that any 13 words in common share a seed.  Each
-seed ties the documents that have it to the first of them.  Ordered matches of
-two documents are chained, at a cost for gaps, and each chain is aligned word by
-word to find where the passage begins and ends and how much of it agrees.
+Texts are compared by seeds: hashes of two words and of two more that lie 16 to 35
+words further on, so that words in between may have changed.  Each seed ties the
+documents that have it to the first of them.  Ordered matches of two documents are
+chained, at a cost for gaps, and each chain is aligned word by word to find where
+the passage begins and ends and how much of it agrees.
 
 The first document with a seed may have only a part of the passage.  So runs of
 as many words as the shortest passage are also tied to the first document that
@@ -20,19 +20,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from profilelab.llm.batches import map_batches
-from profilelab.llm.shingles import split_words, word_grams
+from profilelab.llm.shingles import FINISH, MIX, split_words, word_grams
 from profilelab.session import scratch_path
 from profilelab.sources.tables import read_table
 
+#: Words in each half of a seed, and how far the second half may lie from the first.
+HALF_WORDS, NEAREST, FARTHEST = 2, 16, 35
+#: Words for which a match counts in a chain, and further words that may part it from the next one at the same distance.
 SEED_WORDS, WINDOW = 6, 8
 #: Passages shorter than this, or with a smaller share of agreeing words, are not reported.
 LEAST_WORDS, LEAST_SIMILARITY = 50, 0.75
-#: What a chain loses for each word that it skips on either side, and the shortest chain worth aligning.
-GAP_COST, LEAST_CHAIN = 0.5, 10
-#: Words on each side of a chain into which an alignment may extend it, and how many must agree after a changed one.
-MARGIN, RESUME = 200, 4
+#: What a chain loses for each word that it skips on either side; NO_GAPS leaves every stretch alone.
+GAP_COST, NO_GAPS = 0.5, 1e9
+#: Words on each side of a chain into which an alignment may extend it, and by how many the two sides may shift there.
+MARGIN, SHIFT = 200, 12
+#: Words that an extension must gain for each changed one.  If the passage gets too short, lower costs are tried, and if too unlike, the last.
+CHANGE_COSTS = (3, 2, 1.5, 4)
+#: A passage has at least so many agreeing words within LEAST_WORDS of a chain in it; most chance matches have fewer and are not aligned.
+LEAST_COMMON = 30
+#: An extension ends once it has lost so much against its best.  A replaced word with RESUME agreeing ones after it always pays.
+GIVE_UP, RESUME = 24, 4
 #: Repeated seeds are marked in a map of so many bits; seeds that share a bit cost time but lose nothing.
 MAP_BITS = 27
 #: So many ids may be sent to every executor; beyond that they are joined by shuffling.
@@ -40,16 +50,20 @@ BROADCAST_IDS = 1_000_000
 
 
 def seed_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of a text and the words at which they start."""
-    grams = word_grams(words, SEED_WORDS)
-    if len(grams) > WINDOW:
-        least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(axis=1)
-        places = np.unique(least + np.arange(len(least)))
-    else:
-        places = np.array([grams.argmin()]) if len(grams) else np.zeros(0, dtype=np.int64)
-    seeds = grams[places]
+    """Seeds of a text and the words at which they start.
+
+    Every other pair of words, by its hash, starts a seed.  Of the pairs in
+    reach the one with the least joint hash completes it.
+    """
+    grams = word_grams(words, HALF_WORDS)
+    starts = np.flatnonzero(grams[:max(len(grams) - FARTHEST, 0)] & np.uint64(1))
+    first = grams[starts] * MIX
+    seeds = np.full(len(starts), np.iinfo(np.uint64).max)
+    for far in range(NEAREST, FARTHEST + 1):
+        joint = (first + grams[starts + far]) * FINISH
+        np.minimum(seeds, joint ^ (joint >> np.uint64(32)), out=seeds)
     new = np.append(True, seeds[1:] != seeds[:-1])[:len(seeds)]  # one word said over and over gives one seed
-    return seeds[new], places[new]
+    return seeds[new], starts[new]
 
 
 def document_seeds(docs: DataFrame, seeds_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]] = seed_places) -> DataFrame:
@@ -80,8 +94,7 @@ def seed_map(repeated: DataFrame) -> np.ndarray:
 def repeatable_runs(words: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the runs of LEAST_WORDS words that may occur elsewhere, given the map of repeated seeds.
 
-    Wherever a run occurs, it has the same seeds, but for those so near its ends
-    that the words around it have a say in their choice.
+    Wherever a run occurs, it has the same seeds, but for those that reach beyond its end.
     """
     if len(words) < LEAST_WORDS:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
@@ -91,7 +104,7 @@ def repeatable_runs(words: list[bytes], repeated: np.ndarray) -> tuple[np.ndarra
     single[places + 1] = (repeated[bits >> 3] >> (bits & 7) & 1) == 0
     single = single.cumsum()
     starts = np.arange(len(words) - LEAST_WORDS + 1)
-    starts = starts[single[starts + LEAST_WORDS - SEED_WORDS - WINDOW + 2] == single[starts + WINDOW - 1]]
+    starts = starts[single[starts + LEAST_WORDS - FARTHEST - HALF_WORDS + 1] == single[starts]]
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), starts
     runs = word_grams(words, LEAST_WORDS)[starts]
@@ -119,12 +132,12 @@ class PrefixMaximum:
         return found
 
 
-def chains(places: np.ndarray, sources: np.ndarray, words: int = SEED_WORDS) -> list[tuple[int, int, int, int]]:
+def chains(places: np.ndarray, sources: np.ndarray, words: int = SEED_WORDS, gap_cost: float = GAP_COST) -> list[tuple[int, int, int, int]]:
     """Chains of matches in the order of both texts: first and last word (exclusive) in the one and in the other.
 
     ``places`` ascend, and each match has so many ``words``.  Neighbouring matches at one distance are a stretch; a
     stretch follows the one before it that gives the best total, where each
-    word in between costs GAP_COST.
+    word in between costs ``gap_cost``.
     """
     breaks = np.flatnonzero((np.diff(places - sources) != 0) | (np.diff(places) > words + WINDOW)) + 1
     first, last = np.append(0, breaks), np.append(breaks, len(places)) - 1
@@ -138,10 +151,10 @@ def chains(places: np.ndarray, sources: np.ndarray, words: int = SEED_WORDS) ->
         while end[waiting[ended]] <= begin[i]:
             j = waiting[ended]
             if j < i:
-                tree.put(ranks[source_end[j]], totals[j] + GAP_COST * (end[j] + source_end[j]), j)
+                tree.put(ranks[source_end[j]], totals[j] + gap_cost * (end[j] + source_end[j]), j)
             ended += 1
         best, j = tree.best(ranks[source[i]] + 1)
-        gained = best - GAP_COST * (begin[i] + source[i])
+        gained = best - gap_cost * (begin[i] + source[i])
         totals.append(end[i] - begin[i] + max(gained, 0))
         before.append(j if gained > 0 else -1)
     found, used = [], set()
@@ -156,7 +169,7 @@ def chains(places: np.ndarray, sources: np.ndarray, words: int = SEED_WORDS) ->
     return found
 
 
-def find_chains(matches: DataFrame, words: int = SEED_WORDS) -> DataFrame:
+def find_chains(matches: DataFrame, words: int = SEED_WORDS, gap_cost: float = GAP_COST) -> DataFrame:
     """Chains per document and source; matches stream through in order, and a task holds one pair at a time."""
     names = ["doc_id", "source_id", "first", "last", "source_first", "source_last"]
 
@@ -175,7 +188,7 @@ def find_chains(matches: DataFrame, words: int = SEED_WORDS) -> DataFrame:
 
     def chained(table: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         rows = [(*table[start, :2].tolist(), *found) for start, end in zip([0, *cuts[:-1]], cuts, strict=True)
-                for found in chains(table[start:end, 2], table[start:end, 3], words) if found[1] - found[0] >= LEAST_CHAIN]
+                for found in chains(table[start:end, 2], table[start:end, 3], words, gap_cost)]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)], names=names)
 
@@ -183,19 +196,46 @@ def find_chains(matches: DataFrame, words: int = SEED_WORDS) -> DataFrame:
     return map_batches(ordered, chain, ", ".join(f"{name} bigint" for name in names))
 
 
-def agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    """Words by which two texts agree from their start; one changed word is passed if RESUME words agree after it."""
-    n, total = min(len(a), len(b)), 0
-    same = a[:n] == b[:n]
-    while total < n:
-        stop = np.flatnonzero(~same[total:])
-        if not len(stop):
-            return n
-        total += int(stop[0])
-        if total + 1 + RESUME > n or not same[total + 1:total + 1 + RESUME].all():
-            return total
-        total += 1
-    return total
+def agreeing(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """Words by which two texts agree from their start, and how many replaced ones are among them; RESUME words must agree after each."""
+    n = min(len(a), len(b))
+    differ = np.append(np.flatnonzero(a[:n] != b[:n]), n)
+    passed = np.append(np.diff(differ) > RESUME, False)
+    replaced = int(passed.argmin())
+    return int(differ[replaced]), replaced
+
+
+def extensions(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """How far two texts stay similar from their start, in words of each, and the changes up to there, for each of CHANGE_COSTS.
+
+    An alignment in a band around the diagonal; of all places where it could end
+    it takes the one with the most words after the cost of changed ones.
+    """
+    same, replaced_words = agreeing(a, b)
+    a, b = a[same:], b[same:]
+    best = [(0, 0, 0, 0)] * len(CHANGE_COSTS)
+    width, far = 2 * SHIFT + 1, len(a) + len(b) + 1
+    offsets = np.arange(width)
+    row = np.where(offsets >= SHIFT, offsets - SHIFT, far)
+    padded = np.concatenate([np.full(SHIFT + 1, -1), b, np.full(len(a) + width, -2)])
+    for i in range(1, min(len(a), len(b) + SHIFT) + 1):
+        replaced = row + (padded[i:i + width] != a[i - 1])
+        row = np.minimum(replaced, np.append(row[1:], far) + 1)
+        if i <= SHIFT:
+            row[:SHIFT - i] = far
+            row[SHIFT - i] = i
+        row = np.minimum.accumulate(row - offsets) + offsets
+        reach = row[:max(len(b) - i + SHIFT + 1, 0)]
+        if not len(reach):
+            break
+        k = int(reach.argmin())
+        changes = int(reach[k])
+        for which, cost in enumerate(CHANGE_COSTS):
+            if i - cost * changes > best[which][0]:
+                best[which] = (i - cost * changes, i, i + k - SHIFT, changes)
+        if i - CHANGE_COSTS[0] * changes < best[0][0] - GIVE_UP:
+            break
+    return [(same + i, same + j, replaced_words + changes) for _, i, j, changes in best]
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
@@ -254,18 +294,31 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
                 skipped, source_skipped = max(row["first"] - MARGIN, 0), max(row["source_first"] - MARGIN, 0)
                 start, end = row["first"] - skipped, row["last"] - skipped
                 source_start, source_end = row["source_first"] - source_skipped, row["source_last"] - source_skipped
-                back, on = agreeing(own[:start][::-1], source[:source_start][::-1]), agreeing(own[end:], source[source_end:])
-                start, end, source_start, source_end = start - back, end + on, source_start - back, source_end + on
-                length = max(end - start, source_end - source_start)
-                if length >= LEAST_WORDS:
-                    similarity = 1 - edit_distance(own[start:end], source[source_start:source_end]) / length
+                around = own[max(start - LEAST_WORDS, 0):end + LEAST_WORDS]
+                if np.isin(around, source[max(source_start - LEAST_WORDS - SHIFT, 0):source_end + LEAST_WORDS + SHIFT]).sum() < LEAST_COMMON:
+                    continue
+                backward, forward = extensions(own[:start][::-1], source[:source_start][::-1]), extensions(own[end:], source[source_end:])
+                within = None
+                for (back, source_back, changed_back), (on, source_on, changed_on) in dict.fromkeys(zip(backward, forward, strict=True)):
+                    begin, stop, source_begin, source_stop = start - back, end + on, source_start - source_back, source_end + source_on
+                    length = max(stop - begin, source_stop - source_begin)
+                    if length < LEAST_WORDS:
+                        continue
+                    if within is None:
+                        within = edit_distance(own[start:end], source[source_start:source_end])
+                    similarity = 1 - (within + changed_back + changed_on) / length
                     if similarity >= LEAST_SIMILARITY:
-                        rows.append((row["doc_id"], start + skipped, end + skipped, row["source_id"], source_start + source_skipped, source_end + source_skipped, similarity))
+                        rows.append((row["doc_id"], begin + skipped, stop + skipped, row["source_id"], source_begin + source_skipped, source_stop + source_skipped, similarity))
+                        break
             if rows:
                 kinds = [pa.int64()] * 6 + [pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=[*names, "similarity"])
 
-    return map_batches(found, align, ", ".join(f"{name} bigint" for name in names) + ", similarity double").distinct()
+    aligned = map_batches(found, align, ", ".join(f"{name} bigint" for name in names) + ", similarity double")
+    # Several chains can lead to one passage; what lies within another passage of the same two documents says nothing new.
+    earlier = Window.partitionBy("doc_id", "source_id").orderBy("first_word", F.desc("last_word"), F.desc("similarity"), "source_first_word", "source_last_word")
+    reached = F.max("last_word").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return aligned.withColumn("reached", reached).where("reached is null or last_word > reached").drop("reached")
 
 
 def tied_to_first(seeds: DataFrame) -> DataFrame:
@@ -293,7 +346,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = spark.read.parquet(path)
     shipped = spark.sparkContext.broadcast(seed_map(repeated))
     runs = tied_to_first(document_seeds(docs, lambda words: repeatable_runs(words, shipped.value)))
-    found = find_chains(repeated.where("doc_id != source_id")).union(find_chains(runs.where("doc_id != source_id"), LEAST_WORDS))
+    found = find_chains(repeated.where("doc_id != source_id")).union(find_chains(runs.where("doc_id != source_id"), LEAST_WORDS, NO_GAPS))
     return aligned_passages(found.distinct(), docs)
 
 

@@ -1,6 +1,7 @@
 """Exact copies, near duplicates and repeated passages against brute force."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from profilelab.llm.similar_texts import similar_groups
 from tests.llm.conftest import prose
 
 import numpy as np
+import pytest
 
 
 def stripped(text):
@@ -89,6 +91,23 @@ def test_passages_whose_parts_occur_earlier(spark):
     assert found == whole
 
 
+@pytest.mark.parametrize(("share", "least"), [(0.1, 0.98), (0.2, 0.95), (0.24, 0.9)])
+def test_changed_passages(spark, share, least):
+    rows, edited, drawn = [], {}, random.Random(7)
+    for n in range(0, 400, 2):  # made-up passages of 60 words, then the same with words replaced, left out or added
+        words, changed = prose(1000 + n, 60).split(), []
+        places = set(drawn.sample(range(1, 59), round(60 * share)))
+        for i, word in enumerate(words):
+            changed += drawn.choice([["changed"], ["other"], ["new"], [], [word, "added"]]) if i in places else [word]
+        rows += [(n, f"{prose(5000 + n, 40)} {' '.join(words)} {prose(6000 + n, 40)}"), (n + 1, f"{prose(7000 + n, 30)} {' '.join(changed)} {prose(8000 + n, 50)}")]
+        edited[n + 1, n] = (30, 30 + len(changed))
+    found = {(row.doc_id, row.source_id): (row.first_word, row.last_word) for row in repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert len(found.keys() & edited.keys()) >= least * len(edited) and found.keys() <= edited.keys()
+    for pair, (first, last) in found.items():
+        begin, end = edited[pair]
+        assert min(last, end) - max(first, begin) >= 0.75 * (end - begin) and first >= begin - 12 and last <= end + 12
+
+
 def test_chains_skip_what_is_out_of_order():
     places, sources = np.array([0, 10, 20, 30, 40]), np.array([100, 110, 500, 131, 141])
     assert (0, 46, 100, 147) in chains(places, sources)
