@@ -14,6 +14,7 @@ has the whole run; only runs whose seeds all repeat can occur twice.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -288,8 +289,12 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
+            rows, known = [], defaultdict(list)
+            for row in sorted(batch.to_pylist(), key=lambda row: row["first"] - row["last"]):
+                passages = known[row["doc_id"], row["source_id"]]
+                # A chain inside a passage and at its distance leads to that passage again.
+                if any(a <= row["first"] and row["last"] <= b and abs(row["first"] - row["source_first"] - a + c) <= SHIFT for a, b, c in passages):
+                    continue
                 own, source = (np.frombuffer(row[f"near_{x}"], dtype="<u4").astype(np.int64) for x in ("first", "source_first"))
                 skipped, source_skipped = max(row["first"] - MARGIN, 0), max(row["source_first"] - MARGIN, 0)
                 start, end = row["first"] - skipped, row["last"] - skipped
@@ -308,6 +313,11 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
                         within = edit_distance(own[start:end], source[source_start:source_end])
                     similarity = 1 - (within + changed_back + changed_on) / length
                     if similarity >= LEAST_SIMILARITY:
+                        span = begin + skipped, stop + skipped, source_begin + source_skipped
+                        within_other = any(a <= span[0] and span[1] <= b for a, b, _ in passages)
+                        passages.append(span)
+                        if within_other:
+                            break
                         rows.append((row["doc_id"], begin + skipped, stop + skipped, row["source_id"], source_begin + source_skipped, source_stop + source_skipped, similarity))
                         break
             if rows:
