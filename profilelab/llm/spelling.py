@@ -27,11 +27,13 @@ LEAST_LETTERS, LEAST_COUNT, MORE_FREQUENT = 7, 2, 10
 WORD = re.compile(rb"[a-z\xC0-\xFF]{%d,}" % LEAST_LETTERS)
 LETTERS = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)], dtype=np.uint8)
 
-#: Different words that a task counts before it passes the counts on; letters hashed at a time.
-COUNTED_WORDS, HASHED_LETTERS = 300_000, 1 << 16
+#: Different words that a task counts before it passes the counts on; letters hashed and edits looked up at a time.
+COUNTED_WORDS, HASHED_LETTERS, EDITS = 300_000, 1 << 16, 1 << 20
 #: Words of this many letters or more share a filter.  Words per 64-bit block, blocks in a segment, and bytes of filters sent to the tasks at a time.
 LONGEST, BLOCK_WORDS, SEGMENT_BITS, FILTER_BYTES = 64, 2, 16, 64 << 20
 
+PAIRS = "key bigint, near bigint, at bigint"
+
 _DRAWN = np.random.default_rng(11)
 LETTER_VALUES = _DRAWN.integers(0, 1 << 64, 256, dtype=np.uint64)
 BLOCK_MASKS = np.bitwise_or.reduce(np.uint64(1) << _DRAWN.integers(0, 64, (5, 1 << 16), dtype=np.uint64), axis=0)
@@ -134,29 +136,30 @@ def filter_segments(words: DataFrame) -> tuple[dict[int, int], DataFrame]:
     return bits, filled.withColumn("place", F.shiftleft(F.col("length").cast("bigint"), 48) + F.col("segment"))
 
 
-def edited_words(words: list[bytes], filters: Filters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of words, and of words that may exist one edit away from them."""
+def edited_words(words: list[bytes], filters: Filters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of words, of words that may exist one edit away from them, and the place of the edit."""
     for letters in by_length(words):
         terms, places = letter_terms(letters)
         whole, length = terms.sum(axis=1), letters.shape[1]
         keys = finish(whole)
         if min(length, LONGEST) in filters.bits:
-            for at in range(length):
-                edited = finish((whole - terms[:, at])[:, None] + (LETTER_VALUES[LETTERS] * places[at])[None, :])
-                row, _ = found = np.nonzero(filters.has(min(length, LONGEST), edited) & (LETTERS[None, :] > letters[:, at:at + 1]))
-                yield keys[row], edited[found]
+            at_once = max(1, EDITS // letters.size * length // len(LETTERS))
+            for at in range(0, length, at_once):
+                here = slice(at, at + at_once)
+                edited = finish((whole[:, None] - terms[:, here])[:, :, None] + LETTER_VALUES[LETTERS] * places[here, None])
+                found = np.nonzero(filters.has(min(length, LONGEST), edited) & (LETTERS > letters[:, here, None]))
+                yield keys[found[0]], edited[found], at + found[1]
         if min(length - 1, LONGEST) in filters.bits:
-            before = np.zeros(len(letters), dtype=np.uint64)
-            for at in range(length):
-                # Of equal letters in a row only the first is deleted, as the others give the same word.
-                edited = finish(before + (whole - before - terms[:, at]) * STEP_BACK)
-                row = np.nonzero(filters.has(min(length - 1, LONGEST), edited) & (letters[:, at] != letters[:, at - 1] if at else True))[0]
-                yield keys[row], edited[row]
-                before = before + terms[:, at]
+            before = np.cumsum(terms, axis=1) - terms
+            edited = finish(before + (whole[:, None] - before - terms) * STEP_BACK)
+            # Of equal letters in a row only the first is deleted, as the others give the same word.
+            first = np.diff(letters, axis=1, prepend=np.uint8(0)) != 0
+            found = np.nonzero(filters.has(min(length - 1, LONGEST), edited) & first)
+            yield keys[found[0]], edited[found], found[1]
 
 
 def likely_pairs(words: DataFrame) -> Iterator[DataFrame]:
-    """Pairs of keys (``key``, ``near``) that the filters let through, as one table for each load of filters."""
+    """Pairs of keys (``key``, ``near``), with the place of the edit, that the filters let through, as one table for each load of filters."""
     bits, segments = filter_segments(words)
     spark, path = words.sparkSession, scratch_path(words.sparkSession, "word-filters")
     segments.write.parquet(path)
@@ -182,10 +185,10 @@ def likely_pairs(words: DataFrame) -> Iterator[DataFrame]:
             for batch in batches:
                 for pair in edited_words([word.encode("latin-1") for word in batch.column(0).to_pylist()], shipped.value):
                     if len(pair[0]):
-                        yield pa.RecordBatch.from_arrays([pa.array(side.view(np.int64)) for side in pair], names=["key", "near"])
+                        yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in pair], names=["key", "near", "at"])
 
         lengths = sorted(starts)
-        yield map_batches(words.where(F.col("length").between(lengths[0], min(lengths[-1] + 1, LONGEST))).select("word"), probe, "key bigint, near bigint")
+        yield map_batches(words.where(F.col("length").between(lengths[0], min(lengths[-1] + 1, LONGEST))).select("word"), probe, PAIRS)
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
@@ -220,10 +223,12 @@ def group_spellings(counts: DataFrame) -> DataFrame:
     words = spark.read.parquet(f"{path}/words")
     for number, pairs in enumerate(likely_pairs(words)):
         pairs.write.parquet(f"{path}/pairs/{number}")
-    nothing = spark.createDataFrame([], "key bigint, near bigint")
+    nothing = spark.createDataFrame([], PAIRS)
     found = nothing if words.isEmpty() else spark.read.option("recursiveFileLookup", "true").schema(nothing.schema).parquet(f"{path}/pairs")
     one, other = (words.select(F.col("key").alias(key), F.struct("word", "n").alias(side)) for key, side in (("key", "one"), ("near", "other")))
-    near = found.join(other, "near").join(one, "key").where(F.levenshtein("one.word", "other.word", 1) == 1)
+    near = found.join(other, "near").join(one, "key").where(
+        """one.word != other.word and length(one.word) - length(other.word) in (0, 1) and left(one.word, int(at)) = left(other.word, int(at))
+        and substring(one.word, int(at) + 2) = substring(other.word, int(at) + 2 - length(one.word) + length(other.word))""")
     both = near.select(F.explode(F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))).alias("pair"))
     best = both.groupBy(F.col("pair.one.word").alias("word")).agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("pair.other.n")).alias("n"), F.col("pair.other.word").alias("word"))).alias("best"))
