@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilelab.functions.scores import argmax_class, score_of
+from profilelab.operators.running import running_totals
 
 N_CLASSES = 5
 
@@ -113,3 +114,64 @@ def compare_models(per_run: DataFrame) -> DataFrame:
         "model", "n_runs", "n_rows", "n_correct", "accuracy", "mean_run_accuracy", "best_run_id",
         F.row_number().over(w).cast("int").alias("rank"),
     )
+
+
+def _labels(n_classes: int):
+    return F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))).alias("label")
+
+
+def per_class_by_model(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Support, correct predictions and recall of every class over all runs of a model."""
+    counts = rows.groupBy("run_id", "actual").agg(
+        F.min("model").alias("model"), F.count(F.lit(1)).alias("support"),
+        F.count_if(F.col("actual") == F.col("predicted")).alias("n_correct"),
+    )
+    # A run's model is the least of its rows, as in accuracy_by_run; there are few rows per run here.
+    counts = counts.withColumn("model", F.min("model").over(Window.partitionBy("run_id")))
+    found = counts.groupBy("model", F.col("actual").alias("label")).agg(F.sum("support").alias("support"), F.sum("n_correct").alias("n_correct"))
+    grid = counts.select("model").distinct().select("model", _labels(n_classes))
+    support, correct = F.coalesce("support", F.lit(0)), F.coalesce("n_correct", F.lit(0))
+    return grid.join(found, ["model", "label"], "left").select(
+        "model", "label", support.alias("support"), correct.alias("n_correct"),
+        F.when(support > 0, correct / support).otherwise(0.0).alias("recall"),
+    )
+
+
+def roc_curves(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The points of every run's and class's ROC curve, one for each distinct score.
+
+    Rows with at least that score for the class count as found:
+    ``true_positives`` of them have the class and ``false_positives`` don't;
+    ``positives`` and ``negatives`` have exactly that score.  Rows with equal
+    scores are added up before any sorting.
+    """
+    scores = rows.select("run_id", "actual", F.posexplode("scores").alias("label", "score")).where(
+        (F.col("label") < n_classes) & F.col("score").isNotNull())
+    is_class = F.col("actual") == F.col("label")
+    counts = scores.groupBy("run_id", "label", "score").agg(F.count_if(is_class).alias("positives"), F.count_if(~is_class).alias("negatives"))
+    return running_totals(counts, ["run_id", "label"], [F.desc("score")],
+                          {"true_positives": ("sum", "positives"), "false_positives": ("sum", "negatives")})
+
+
+def with_rates(curves: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Curve points with their true and false positive rates; null where a class has no positive or no negative rows."""
+    return curves.join(sizes, ["run_id", "label"]).select(
+        *curves.columns,
+        F.when(F.col("n_positive") > 0, F.col("true_positives") / F.col("n_positive")).alias("true_positive_rate"),
+        F.when(F.col("n_negative") > 0, F.col("false_positives") / F.col("n_negative")).alias("false_positive_rate"),
+    )
+
+
+def class_sizes(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Rows of each class and of all others, for every run and class."""
+    per_run = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("actual") == c).alias(f"_{c}") for c in range(n_classes)])
+    entries = F.array(*[F.struct(F.lit(c).alias("label"), F.col(f"_{c}").alias("n_positive")) for c in range(n_classes)])
+    return per_run.select("run_id", "n", F.inline(entries)).select("run_id", "label", "n_positive", (F.col("n") - F.col("n_positive")).alias("n_negative"))
+
+
+def areas_under_curves(curves: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The share of pairs of a positive and a negative row in which the positive one scores higher, equal scores counting half."""
+    above = F.col("true_positives") - F.col("positives") / 2
+    won = curves.groupBy("run_id", "label").agg(F.sum(F.col("negatives") * above).alias("won"))
+    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
+    return sizes.join(won, ["run_id", "label"], "left").select("run_id", "label", "n_positive", "n_negative", F.when(pairs > 0, F.col("won") / pairs).alias("auc"))

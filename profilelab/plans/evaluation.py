@@ -9,7 +9,7 @@ from profilelab.functions.scores import argmax_class
 from profilelab.operators import evaluation as E
 from profilelab.operators import history as H
 from profilelab.operators.manifest import LABEL_NAMES
-from profilelab.session import scratch_path
+from profilelab.session import cut_lineage, scratch_path
 from profilelab.sources.tables import read_table
 
 
@@ -87,6 +87,19 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.compare_models(E.accuracy_by_run(_rows(spark, data_dir)))
 
 
+def per_class_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each classifier kind recognises each class, over all its runs."""
+    return E.per_class_by_model(_rows(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of every run and class; the curves' points are written beside it."""
+    rows, out_dir = cut_lineage(_rows(spark, data_dir)), scratch_path(spark, "roc-curves")
+    sizes = E.class_sizes(rows)
+    E.with_rates(E.roc_curves(rows), sizes).write.parquet(out_dir)
+    return E.areas_under_curves(spark.read.parquet(out_dir), sizes)
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and epoch: attempt used, steps, mean loss, validation accuracy."""
     return H.training_history(read_table(spark, data_dir, "epoch_log"))

@@ -116,3 +116,25 @@ SELECT s.run_id, (SELECT count(*) FROM history h WHERE h.run_id = s.run_id)::BIG
        s.stop_epoch::INTEGER AS stop_epoch, s.stopped_early, b.best_epoch::INTEGER AS best_epoch, b.best_accuracy
 FROM stops s JOIN best b USING (run_id)
 """
+
+PER_CLASS_ACCURACY_BY_MODEL_SQL = _ROWS + r"""
+SELECT g.model, g.label::INTEGER AS label, count(r.run_id)::BIGINT AS support,
+       count_if(r.actual = r.predicted)::BIGINT AS n_correct,
+       CASE WHEN count(r.run_id) > 0 THEN count_if(r.actual = r.predicted) / count(r.run_id) ELSE 0.0 END AS recall
+FROM (SELECT DISTINCT model, l.c AS label FROM acc, range(5) l(c)) g
+LEFT JOIN (SELECT r.run_id, r.actual, r.predicted, a.model FROM rows r JOIN acc a USING (run_id)) r
+  ON r.model = g.model AND r.actual = g.label
+GROUP BY ALL"""
+
+#: The area follows from the mean ranks of the positive rows, without a curve.
+ROC_AUC_SQL = _ROWS + r"""
+SELECT run_id, label::INTEGER AS label, n_positive::BIGINT AS n_positive, (n - n_positive)::BIGINT AS n_negative,
+       CASE WHEN n_positive > 0 AND n > n_positive
+            THEN (ranks - n_positive * (n_positive + 1) / 2) / (n_positive * (n - n_positive)) END AS auc
+FROM (
+  SELECT run_id, label, count(*) AS n, count_if(actual = label) AS n_positive, sum(mean_rank) FILTER (actual = label) AS ranks
+  FROM (
+    SELECT *, rank() OVER (PARTITION BY run_id, label ORDER BY score)
+              + (count(*) OVER (PARTITION BY run_id, label, score) - 1) / 2 AS mean_rank
+    FROM (SELECT run_id, actual, l.c AS label, scores[l.c + 1] AS score FROM rows, range(5) l(c)))
+  GROUP BY ALL)"""

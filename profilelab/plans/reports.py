@@ -128,24 +128,28 @@ def profile_request_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_request_lookup_by_id(spark, data_dir, first.r)
 
 
-def report_store_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final state of the report store when submissions are applied in arrival order.
-
-    Each submission is validated on its own; an accepted one replaces its
-    id's report, a rejected one leaves the earlier report in place.
-    """
-    job = ProfilingJob.from_folder(spark, data_dir)
-    subs = job.validated_submissions
+def standing_reports(job: ProfilingJob) -> DataFrame:
+    """The submission behind each id's report when submissions are applied in arrival order, and the id's latest one."""
     accepted = F.col("status") == "accepted"
-    state = subs.groupBy("request_id").agg(
+    state = job.validated_submissions.groupBy("request_id").agg(
         F.max_by(F.when(accepted, F.struct("request_seq", "kind", *SOURCE_KEY)),
                  F.when(accepted, F.col("request_seq"))).alias("s"),
         F.max("request_seq").alias("latest_seq"),
     ).where(F.col("s").isNotNull())
-    standing = state.select(
+    return state.select(
         "request_id", F.col("s.request_seq").alias("request_seq"), F.col("s.kind").alias("kind"),
         *[F.col(f"s.{c}").alias(c) for c in SOURCE_KEY], "latest_seq",
     )
+
+
+def report_store_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of the report store when submissions are applied in arrival order.
+
+    Each submission is validated on its own; an accepted one replaces its
+    id's report, a rejected one leaves the earlier report in place.
+    """
+    job = ProfilingJob.from_folder(spark, data_dir)
+    standing = standing_reports(job)
     shapes = ProfilingJob(spark, job.requests, job.lines, job.tables, source_list=standing).row_counts
     state = standing.join(shapes, SOURCE_KEY, "left").select(
         "request_id", "request_seq", *SOURCE_KEY, "row_count", "column_count",

@@ -1,6 +1,7 @@
 """Evaluation jobs against reference SQL, and the worked examples of the metrics."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ CASES = [
     ("f1_scores", S.F1_SCORES_SQL),
     ("evaluation_report", S.EVALUATION_REPORT_SQL),
     ("compare_models", S.COMPARE_MODELS_SQL),
+    ("per_class_accuracy_by_model", S.PER_CLASS_ACCURACY_BY_MODEL_SQL),
+    ("roc_auc", S.ROC_AUC_SQL),
     ("training_history", S.TRAINING_HISTORY_SQL),
     ("early_stop_epochs", S.EARLY_STOP_EPOCHS_SQL),
 ]
@@ -71,3 +74,22 @@ def test_restart_supersedes_earlier_attempt(spark):
     ).withColumn("logged_at", F.current_timestamp())
     r = H.training_history(log.drop("logged_at")).collect()[0]
     assert (r.attempt, r.n_steps, r.mean_loss, r.valid_accuracy) == (2, 2, 1.0, 60.0)
+
+
+def test_area_under_the_curve_with_many_ties(spark):
+    """Equal scores count half, a class without rows has no area, and a run's scores are spread over several tasks."""
+    drawn = random.Random(4)
+    data = [(run, drawn.choice((0, 0, 1, 7)), [float(drawn.randrange(5)), float(drawn.randrange(300)), 1.0, 0.0, 0.0]) for run in (1, 2) for _ in range(400)]
+    rows = spark.createDataFrame(data, "run_id long, actual int, scores array<double>").repartition(4)
+    curves, sizes = E.roc_curves(rows), E.class_sizes(rows)
+    found = {(r.run_id, r.label): r for r in E.areas_under_curves(curves, sizes).collect()}
+    assert len(found) == 10
+    for (run, label), row in found.items():
+        of = [(scores[label], actual == label) for r, actual, scores in data if r == run]
+        pairs = [(a > b) + (a == b) / 2 for a, is_a in of if is_a for b, is_b in of if not is_b]
+        assert (row.n_positive, row.n_negative) == (sum(is_a for _, is_a in of), sum(not is_a for _, is_a in of))
+        assert row.auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
+    rates = E.with_rates(curves, sizes).where("run_id = 1 and label = 1").orderBy("score").collect()
+    assert rates[0].true_positive_rate == rates[0].false_positive_rate == 1.0
+    assert [r.true_positives for r in rates] == sorted((r.true_positives for r in rates), reverse=True)
+    assert E.areas_under_curves(E.roc_curves(rows.limit(0)), E.class_sizes(rows.limit(0))).count() == 0
