@@ -3,9 +3,8 @@
 * delimited files are read with Spark's CSV reader (every column text,
   named by position) and profiled like any other source;
 * photo metadata deliveries (JSON lines) are read as text lines;
-* an image folder is read with the ``binaryFile`` source; note that Spark's
-  file listing skips names starting with ``_`` or ``.``, so such photos must
-  be staged under other names or delivered as a table;
+* an image folder is read with a data source of its own, since Spark's file
+  listing skips names starting with ``_`` or ``.``;
 * report documents are written one JSON document per line.
 """
 
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelab.functions.text import column_text, type_class
+from profilelab.session import ship_package
+from profilelab.sources.photo_folder import PhotoFolder
 
 
 def rename_positional(df: DataFrame) -> DataFrame:
@@ -82,12 +83,10 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Photo files as ``path, modified_at, n_bytes, content`` (the layout of the photo table)."""
-    raw = spark.read.format("binaryFile").load(path)
-    return raw.select(
-        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("n_bytes"), "content",
-    )
+    """All photo files below a folder as ``path, modified_at, n_bytes, content`` (the layout of the photo table)."""
+    ship_package(spark)
+    spark.dataSource.register(PhotoFolder)
+    return spark.read.format(PhotoFolder.name()).load(path)
 
 
 def write_documents(documents: DataFrame, path: str, column: str = "document") -> None:

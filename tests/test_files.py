@@ -46,3 +46,27 @@ def test_write_documents(spark, tmp_path):
     FS.write_documents(df, out)
     lines = [line for f in os.listdir(out) if f.startswith("part") for line in open(os.path.join(out, f))]
     assert [json.loads(line)["id"] for line in lines] == ["r1"]
+
+
+def test_photo_folder_equals_the_photo_table(spark, sf001, tmp_path):
+    """Also names that start with _ or -, empty files and subfolders; small tasks give the same rows."""
+    table = spark.read.parquet(os.path.join(sf001, "image_files.parquet"))
+    expected = {}
+    for row in table.collect():
+        file = tmp_path / "all photos" / row.path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(row.content)
+        expected[row.path] = (row.n_bytes, bytes(row.content))
+    assert any(path.startswith("photos/_") for path in expected)
+    (tmp_path / "all photos" / "photos" / "more").mkdir()
+    (tmp_path / "all photos" / "photos" / "more" / ".empty.jpg").write_bytes(b"")
+    expected["photos/more/.empty.jpg"] = (0, b"")
+    read = FS.read_image_folder(spark, str(tmp_path / "all photos"))
+    start = len(str(tmp_path / "all photos")) + 1
+    assert {row.path[start:]: (row.n_bytes, bytes(row.content)) for row in read.collect()} == expected
+    small = spark.read.format("photo_folder").option("task_bytes", 200_000).load(str(tmp_path / "all photos"))
+    assert small.rdd.getNumPartitions() > 3 and small.count() == len(expected)
+    decoded = decode_images(read).where("valid").select("file_name", "width", "height", "channels")
+    assert decoded.exceptAll(decode_images(table).where("valid").select("file_name", "width", "height", "channels")).isEmpty()
+    (tmp_path / "no photos").mkdir()
+    assert FS.read_image_folder(spark, str(tmp_path / "no photos")).count() == 0
