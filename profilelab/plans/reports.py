@@ -2,27 +2,34 @@
 
 A report is one row per request id holding the request's parameters, the
 shape of its source and ``fields``, the ordered profile of every column.
-The report store is Parquet partitioned by ``request_id``; writing with
-dynamic partition overwrite replaces exactly the ids written (an upsert),
-so reruns and resumed runs never duplicate a report.
+Reports and documents are kept in stores by request id (``sources.keyed_store``).
+A run works through the standing requests in groups of sources and adds each
+group when it is done, so a run that follows a stop goes on with the rest.
 """
 
 from __future__ import annotations
 
 import datetime
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profilelab.functions.formatting import run_time_text
 from profilelab.functions.grammar import NUMERIC_TYPES
 from profilelab.operators import profile as prof
 from profilelab.plans.profiling import ProfilingJob
-from profilelab.session import scratch_path
-from profilelab.sources.tables import publish, read_keyed_store
+from profilelab.session import cut_lineage, scratch_path
+from profilelab.sources.keyed_store import add_batch, latest_rows
+from profilelab.sources.tables import publish
 
 SOURCE_KEY = prof.SOURCE_KEY
 REPORT_FIELDS = ["field_index", *prof.PROFILE_COLUMNS]
 
+#: Source lines whose requests are worked off and stored together.
+GROUP_LINES = 500_000_000
+
 
 def source_reports(job: ProfilingJob) -> DataFrame:
     """Per source: ``row_count``, ``column_count`` and ``fields`` (profile of every column, in order)."""
@@ -40,19 +47,6 @@ def n_numeric(fields: Column) -> Column:
     return F.size(F.filter(fields, lambda f: f["field_type"].isin(*NUMERIC_TYPES))).cast("int")
 
 
-def write_reports(reports: DataFrame, store: str) -> None:
-    """Upsert report rows keyed by ``request_id`` into the store."""
-    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("request_id").parquet(store))
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return read_keyed_store(spark, store)
-    except Exception:  # an empty or missing store
-        return None
-
-
 def _store_rows(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """Store rows: status and parameters per request id, with the source's report when accepted."""
     accepted = F.col("status") == "accepted"
@@ -64,24 +58,37 @@ def _store_rows(requests: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def run_backlog(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
-    """Process every standing request and upsert one row per request id into ``store``.
+def work_off(spark: SparkSession, data_dir: str, store: str, build: Callable[[ProfilingJob, DataFrame, datetime.datetime], DataFrame],
+             group_lines: int = GROUP_LINES) -> DataFrame:
+    """Add one row per standing request to ``store`` and return its standing rows.
 
-    Ids whose stored row already reflects their standing submission (same
-    ``request_seq`` and status) are skipped, so a run resumed after a stop
-    only does the remaining work.  Rejected ids get a row with their
-    status and no report, replacing any earlier report.
+    Requests whose stored row already reflects their standing submission (same
+    ``request_seq`` and status) are skipped.  The others are dealt to groups by
+    their source, about one group for ``group_lines`` source lines, and ``build``
+    makes the rows of a group from its job, its requests and the time it began.
     """
     job = ProfilingJob.from_folder(spark, data_dir)
+    stored = latest_rows(spark, store, "request_id", columns=["request_seq", "status"])
     todo = job.validated
-    existing = read_store(spark, store)
-    if existing is not None:
-        done = existing.select("request_id", "request_seq", "status")
-        todo = todo.join(done, ["request_id", "request_seq", "status"], "left_anti")
-    pending = ProfilingJob(spark, job.requests, job.lines, job.tables,
-                           source_list=todo.where(F.col("status") == "accepted"))
-    write_reports(_store_rows(todo, source_reports(pending)), store)
-    return read_keyed_store(spark, store)
+    if stored is not None:
+        todo = todo.join(stored, ["request_id", "request_seq", "status"], "left_anti")
+    accepted = F.col("status") == "accepted"
+    groups = max(1, math.ceil(job.lines.count() / group_lines))
+    todo = cut_lineage(todo.withColumn("_group", F.when(accepted, F.pmod(F.xxhash64(*SOURCE_KEY), F.lit(groups))).otherwise(0)))
+    for row in todo.select("_group").distinct().orderBy("_group").collect():
+        started, requests = datetime.datetime.now(), todo.where(F.col("_group") == row._group).drop("_group")
+        pending = ProfilingJob(spark, job.requests, job.lines, job.tables, source_list=requests.where(accepted))
+        add_batch(build(pending, requests, started), store, "request_id", started)
+    return latest_rows(spark, store, "request_id")
+
+
+def run_backlog(spark: SparkSession, data_dir: str, store: str, group_lines: int = GROUP_LINES) -> DataFrame:
+    """Process every standing request and keep one row per request id in ``store``.
+
+    Rejected ids get a row with their status and no report, replacing any
+    earlier report.
+    """
+    return work_off(spark, data_dir, store, lambda job, requests, _: _store_rows(requests, source_reports(job)), group_lines)
 
 
 def profile_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +122,7 @@ def profile_request_lookup_by_id(spark: SparkSession, data_dir: str, request_id:
     rep = one.join(source_reports(single), SOURCE_KEY).select(
         "request_id", "request_seq", "status", "kind", "object_name", *SOURCE_KEY, "row_count", "column_count", "fields"
     )
-    write_reports(rep, store or scratch_path(spark, "report-store"))
+    add_batch(rep, store or scratch_path(spark, "report-store"), "request_id")
     return out
 
 
@@ -155,29 +162,43 @@ def report_store_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "request_seq", *SOURCE_KEY, "row_count", "column_count",
         (F.col("request_seq") == F.col("latest_seq")).alias("standing_is_latest"),
     )
-    return publish(state, scratch_path(spark, "report-store-state"), partition_by="request_id")
+    return publish(state, scratch_path(spark, "report-store-state"))
+
+
+def layout_rows(job: ProfilingJob, requests: DataFrame, started: datetime.datetime) -> DataFrame:
+    """Per request its columns in order, and for accepted ones the layout document that describes them (every leaf text)."""
+    types = job.column_types(job.summary).join(job.row_counts.select(*SOURCE_KEY, "column_count"), SOURCE_KEY)
+    numeric = F.col("field_type").isin(*NUMERIC_TYPES)
+    columns = types.groupBy(*SOURCE_KEY, "column_count").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("field_index").cast("int").alias("field_index"), "field_name", F.when(numeric, "Numeric").otherwise("String").alias("format_type")))).alias("columns"))
+    time = run_time_text(F.lit(started))
+    cell = F.transform("columns", lambda c: F.struct(
+        F.when(F.col("header"), c["field_name"]).alias("fieldName"), F.when(~F.col("header"), c["field_name"]).alias("name"),
+        F.struct(c["format_type"].alias("type")).alias("format"), F.struct(c["field_index"].cast("string").alias("index")).alias("origin"),
+        (c["field_index"] + 1).cast("string").alias("destinationColumnIndex")))
+    document = F.struct(
+        F.col("request_id").alias("id"),
+        F.struct(
+            F.lit("Line Break").alias("lineSeparator"), F.col("column_count").cast("string").alias("numberOfColumns"), F.col("kind").alias("type"),
+            F.col("header").cast("string").alias("header"),
+            F.struct(F.lit("x22").alias("quoteChar"), cell.alias("cell"), F.col("separator").alias("sourceCellSeparator")).alias("line"),
+        ).alias("objectDefinition"),
+        F.struct(F.coalesce("object_name", F.lit("")).alias("objectName"), F.col("kind").alias("objectType"), F.lit("").alias("user"),
+                 time.alias("created"), time.alias("updated"), F.lit("0").alias("status")).alias("info"),
+    )
+    return requests.join(columns, SOURCE_KEY, "left").select(
+        "request_id", "request_seq", "status", "object_name", "kind", "separator", "header", "column_count", "columns",
+        F.when((F.col("status") == "accepted") & F.col("columns").isNotNull(), F.to_json(document)).alias("document"))
 
 
 def layout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column layout of every accepted request's source."""
-    job = ProfilingJob.from_folder(spark, data_dir)
-    acc = job.validated.where(F.col("status") == "accepted")
-    types = job.column_types(job.summary)
-    shapes = job.row_counts.select(*SOURCE_KEY, "column_count")
-    layout = acc.join(types, SOURCE_KEY).join(shapes, SOURCE_KEY).select(
-        "request_id",
-        F.col("field_index").cast("int"),
-        "object_name",
-        "kind",
-        "separator",
-        F.col("header").alias("has_header"),
-        F.col("column_count").alias("number_of_columns"),
-        "field_name",
-        F.when(F.col("field_type").isin(*NUMERIC_TYPES), F.lit("Numeric")).otherwise(F.lit("String")).alias("format_type"),
-        F.col("field_index").cast("int").alias("origin_index"),
-        (F.col("field_index") + 1).cast("int").alias("destination_index"),
-    )
-    return publish(layout, scratch_path(spark, "layouts"))
+    """Publish one layout document per accepted request, and list the columns that they describe."""
+    stored = work_off(spark, data_dir, scratch_path(spark, "layouts"), layout_rows)
+    return stored.where("document is not null").select(
+        "request_id", "object_name", "kind", "separator", F.col("header").alias("has_header"), F.col("column_count").alias("number_of_columns"), F.inline("columns"),
+    ).select(
+        "request_id", "field_index", "object_name", "kind", "separator", "has_header", "number_of_columns", "field_name", "format_type",
+        F.col("field_index").alias("origin_index"), (F.col("field_index") + 1).alias("destination_index"))
 
 
 def _metric_values(profiled: DataFrame, histogram: DataFrame) -> tuple[DataFrame, dict]:
@@ -229,9 +250,14 @@ def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_list(ProfilingJob.from_folder(spark, data_dir))
 
 
-def report_documents(job: ProfilingJob, metrics: DataFrame, clock: datetime.datetime | None = None) -> DataFrame:
-    """One nested JSON report per accepted request id (every leaf text)."""
-    started = F.lit((clock or datetime.datetime.now()).strftime("%Y/%m/%d %H:%M:%S"))
+def report_documents(job: ProfilingJob, requests: DataFrame, started_at: datetime.datetime) -> DataFrame:
+    """Per request its status, and for accepted ones a nested JSON report (every leaf text).
+
+    The metrics are computed and stored first, so that the report can say when
+    that was finished.
+    """
+    metrics = cut_lineage(metric_list(job))
+    started, finished = run_time_text(F.lit(started_at)), run_time_text(F.lit(datetime.datetime.now()))
     per_field = metrics.groupBy(*prof.COLUMN_KEY, "field_name", "field_type").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("metric_order"), F.col("metric_type").alias("metricType"), F.col("metric_name").alias("metricName"),
@@ -248,7 +274,6 @@ def report_documents(job: ProfilingJob, metrics: DataFrame, clock: datetime.date
             F.col("fieldLength"),
         ))).alias("_f")
     )
-    acc = job.validated.where(F.col("status") == "accepted")
     rows = job.source_sizes(job.stats).select(*SOURCE_KEY, "row_count")
     doc = F.struct(
         F.col("request_id").alias("id"),
@@ -262,20 +287,21 @@ def report_documents(job: ProfilingJob, metrics: DataFrame, clock: datetime.date
         ).alias("parameters"),
         F.transform("_f", lambda f: f.dropFields("field_index")).alias("fields"),
         F.struct(
-            started.alias("profilerStarted"), started.alias("profileUpdated"),
+            started.alias("profilerStarted"), finished.alias("profileUpdated"),
             F.coalesce(F.col("object_name"), F.lit("")).alias("objectName"), F.lit("Available").alias("lastProfilerMsg"),
-            F.col("row_count").cast("string").alias("numberOfRows"), started.alias("profilerFinished"),
+            F.col("row_count").cast("string").alias("numberOfRows"), finished.alias("profilerFinished"),
         ).alias("info"),
     )
-    return acc.join(per_source, SOURCE_KEY).join(rows, SOURCE_KEY).select(
-        "request_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document")
-    )
+    described = per_source.join(rows, SOURCE_KEY)
+    return requests.join(described, SOURCE_KEY, "left").select(
+        "request_id", "request_seq", "status",
+        F.when((F.col("status") == "accepted") & F.col("_f").isNotNull(), F.to_json(doc, {"ignoreNullFields": "false"})).alias("document"))
 
 
 def profile_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One JSON profile report per accepted request id."""
-    job = ProfilingJob.from_folder(spark, data_dir)
-    return report_documents(job, metric_list(job))
+    """Publish one JSON profile report per accepted request id."""
+    stored = work_off(spark, data_dir, scratch_path(spark, "report-documents"), report_documents)
+    return stored.where("document is not null").select("request_id", "document")
 
 
 def profile_compat_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def broadcast_small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``BROADCAST_ROWS`` rows.
 
@@ -52,30 +58,12 @@ def spread_evenly(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def publish(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the stored table.
 
     Used where a job's result is a table others read (quarantine lists,
-    dictionaries, split assignments, stores): the returned DataFrame is
-    exactly what was published.
+    dictionaries, split assignments): the returned DataFrame is exactly what
+    was published.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
-    stored = read_keyed_store(df.sparkSession, path) if partition_by else df.sparkSession.read.parquet(path)
-    return stored.select(*df.columns)
-
-
-def read_keyed_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store partitioned by a text key, keeping key values as text (``007`` stays ``007``)."""
-    setting = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    previous = spark.conf.get(setting, None)
-    spark.conf.set(setting, "false")
-    try:
-        return spark.read.parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, previous)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from profilelab.operators.requests import validate_submissions
 from profilelab.plans.profiling import SOURCE_KEY, ProfilingJob
-from profilelab.plans.reports import read_store, source_reports, write_reports
+from profilelab.plans.reports import source_reports
 from profilelab.session import cut_lineage
-from profilelab.sources.tables import read_keyed_store
+from profilelab.sources.keyed_store import add_batch, latest_rows
 from profilelab.sources.requests import parse_profile_requests
 from profilelab.streaming.common import job_folders, run_available, table_stream
 
@@ -46,7 +46,7 @@ def start_request_stream(job: ProfilingJob, submissions: DataFrame, store: str,
             "request_id", "latest_seq",
             *[F.col(f"standing.{c}").alias(c) for c in ("request_seq", "kind", "object_name", *SOURCE_KEY)],
         )
-        existing = read_store(job.spark, reports_path)
+        existing = latest_rows(job.spark, reports_path, "request_id")
         carried = None
         if existing is not None:
             stored = existing.select("request_id", F.col("request_seq").alias("_stored_seq"))
@@ -68,7 +68,7 @@ def start_request_stream(job: ProfilingJob, submissions: DataFrame, store: str,
         )
         if carried is not None:
             reports = reports.unionByName(carried.select(*reports.columns))
-        write_reports(reports, reports_path)
+        add_batch(reports, reports_path, "request_id")
 
     q1 = (
         state.writeStream.outputMode("update").foreachBatch(upsert)
@@ -83,7 +83,7 @@ def start_request_stream(job: ProfilingJob, submissions: DataFrame, store: str,
 
 def store_state(spark: SparkSession, store: str) -> DataFrame:
     """The report store as one row per request id."""
-    reports = read_keyed_store(spark, os.path.join(store, "reports"))
+    reports = latest_rows(spark, os.path.join(store, "reports"), "request_id")
     return reports.select(
         "request_id", "request_seq", *SOURCE_KEY, F.col("row_count").cast("bigint"), F.col("column_count").cast("int"),
         (F.col("request_seq") == F.col("latest_seq")).alias("standing_is_latest"),

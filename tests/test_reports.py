@@ -1,5 +1,7 @@
 """Report store, backlog, layouts and lookups."""
 
+import datetime
+import json
 import os
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from profilelab.plans import profiling_sql as S
 from profilelab.plans import reports as R
+from profilelab.sources.keyed_store import add_batch, finished_batches, latest_rows
 
 from .oracle import assert_same, duck
 
@@ -45,8 +48,6 @@ def test_lookup_fails_for_unknown_and_rejected_ids(spark, sf001):
 
 
 def test_report_documents_parse_and_list_metrics_in_order(spark, sf001):
-    import json
-
     from profilelab.operators.metrics import NUMERIC_METRICS, STRING_METRICS
 
     shapes = {r.request_id: r.column_count for r in R.profile_request_backlog(spark, sf001).collect()
@@ -57,15 +58,54 @@ def test_report_documents_parse_and_list_metrics_in_order(spark, sf001):
         doc = json.loads(d.document)
         assert doc["id"] == d.request_id and len(doc["fields"]) == shapes[d.request_id]
         assert doc["info"]["lastProfilerMsg"] == "Available"
+        begun, ended = (datetime.datetime.strptime(doc["info"][name], "%Y/%m/%d %H:%M:%S") for name in ("profilerStarted", "profilerFinished"))
+        assert begun < ended
         for f in doc["fields"]:
             names = [m["metricName"] for m in f["fieldMetricList"]]
             assert names == (NUMERIC_METRICS if f["fieldType"] in ("INTEGER", "DOUBLE") else STRING_METRICS)
             assert all(isinstance(m["metricData"][0]["value"], str) for m in f["fieldMetricList"])
 
 
-def test_keyed_store_keeps_text_keys(spark, tmp_path):
-    from profilelab.sources.tables import publish
-
-    df = spark.createDataFrame([("007", 1), ("7", 2)], "request_id string, v int")
-    got = publish(df, str(tmp_path / "store"), partition_by="request_id")
-    assert sorted((r.request_id, r.v) for r in got.collect()) == [("007", 1), ("7", 2)]
+def test_a_stopped_run_goes_on_with_the_rest(spark, sf001, tmp_path, monkeypatch):
+    """Each finished group stays as it was; what the stopped group had written doesn't count."""
+    store, groups, add = str(tmp_path / "store"), [], R.add_batch
+
+    def stop_in_third(rows, *args):
+        groups.append(1)
+        if len(groups) == 3:
+            rows.withColumn("batch", F.lit("stopped")).withColumn("bucket", F.lit(0)).write.mode("append").partitionBy("bucket").parquet(f"{store}/rows")
+            raise InterruptedError
+        add(rows, *args)
+
+    monkeypatch.setattr(R, "add_batch", stop_in_third)
+    lines = spark.read.parquet(f"{sf001}/source_lines.parquet").count()
+    with pytest.raises(InterruptedError):
+        R.work_off(spark, sf001, store, R.layout_rows, group_lines=lines // 5)
+    kept = {row.request_id: row.document for row in latest_rows(spark, store, "request_id").collect()}
+    monkeypatch.setattr(R, "add_batch", add)
+    whole = {row.request_id: row for row in R.work_off(spark, sf001, store, R.layout_rows, group_lines=lines // 5).collect()}
+    assert 0 < len(kept) < len(whole) and all(whole[i].document == document for i, document in kept.items())
+    assert set(whole) == {row.request_id for row in R.ProfilingJob.from_folder(spark, sf001).validated.collect()}
+    batches = finished_batches(spark, store).collect()
+    assert len(batches) > 3 and all(row.started_at < row.finished_at for row in batches)
+
+
+def test_layout_documents_describe_columns_by_name_and_place(spark, sf001, tmp_path):
+    stored = R.work_off(spark, sf001, str(tmp_path / "store"), R.layout_rows).collect()
+    assert any(row.document for row in stored) and all((row.document is None) == (row.status != "accepted") for row in stored)
+    for row in filter(lambda row: row.document, stored):
+        definition = json.loads(row.document)["objectDefinition"]
+        cells = definition["line"]["cell"]
+        assert definition["numberOfColumns"] == str(len(cells)) == str(row.column_count)
+        assert [cell["fieldName" if row.header else "name"] for cell in cells] == [column.field_name for column in row["columns"]]
+        assert [(cell["origin"]["index"], cell["destinationColumnIndex"]) for cell in cells] == [(str(i), str(i + 1)) for i in range(len(cells))]
+
+
+def test_standing_rows_of_a_keyed_store(spark, tmp_path):
+    store = str(tmp_path / "store")
+    assert latest_rows(spark, store, "id") is None
+    add_batch(spark.createDataFrame([("007", 1), ("7", 2)], "id string, v int"), store, "id")
+    add_batch(spark.createDataFrame([("7", 3), ("x", None)], "id string, v int"), store, "id")
+    assert {tuple(row) for row in latest_rows(spark, store, "id").collect()} == {("007", 1), ("7", 3), ("x", None)}
+    assert [tuple(row) for row in latest_rows(spark, store, "id", only="7").collect()] == [("7", 3)]
+    assert len(list((tmp_path / "store" / "rows").glob("bucket=*"))) <= 3
