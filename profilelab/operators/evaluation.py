@@ -107,13 +107,14 @@ def compare_models(per_run: DataFrame) -> DataFrame:
         F.avg("accuracy").alias("mean_run_accuracy"),
         F.min_by("run_id", best_key).alias("best_run_id"),
     )
-    agg = agg.withColumn("accuracy", 100.0 * F.col("n_correct") / F.col("n_rows"))
-    # One row per model: ranking them needs no partitioning.
-    w = Window.orderBy(F.col("accuracy").desc(), F.col("model").asc())
-    return agg.select(
-        "model", "n_runs", "n_rows", "n_correct", "accuracy", "mean_run_accuracy", "best_run_id",
-        F.row_number().over(w).cast("int").alias("rank"),
-    )
+    ranked = ranked_by_accuracy(agg.withColumn("accuracy", 100.0 * F.col("n_correct") / F.col("n_rows")))
+    return ranked.select("model", "n_runs", "n_rows", "n_correct", "accuracy", "mean_run_accuracy", "best_run_id", "rank")
+
+
+def ranked_by_accuracy(models: DataFrame) -> DataFrame:
+    """One row per model with its ``rank``, the most accurate first; few enough to be ranked in one task."""
+    best_first = Window.orderBy(F.col("accuracy").desc(), F.col("model").asc())
+    return models.withColumn("rank", F.row_number().over(best_first).cast("int"))
 
 
 def _labels(n_classes: int):

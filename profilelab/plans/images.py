@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelab.operators import images as I
+from profilelab.operators.filters import learn_filters
 from profilelab.operators.splits import split_dataset as split_rows
 from profilelab.plans import photos
 from profilelab.sources import images as S
@@ -130,10 +131,20 @@ def resize_center_crop(spark: SparkSession, data_dir: str, size: int = I.INPUT_S
     return _cropped(spark, data_dir, False, SEED, size)
 
 
-def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_images(labelled: DataFrame) -> DataFrame:
     """Labelled images with their reproducible split."""
-    cols = ["photoid", "label", "path", "width", "height", "channels"]
-    return split_rows(labelled_images(spark, data_dir), cols, seed=SPLIT_SEED)
+    return split_rows(labelled, ["photoid", "label", "path", "width", "height", "channels"], seed=SPLIT_SEED)
+
+
+def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's labelled images with their reproducible split."""
+    return split_images(labelled_images(spark, data_dir))
+
+
+def learn_photo_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five colour filters along which the photos' small patches vary most, saved for training and scoring."""
+    saved = publish(learn_filters(_files(spark, data_dir)), scratch_path(spark, "photo-filters"))
+    return saved.select("filter_index", "n_patches", "variance", "weights")
 
 
 def _with_content(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
