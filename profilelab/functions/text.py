@@ -8,8 +8,6 @@ from pyspark.sql import types as T
 
 from profilelab.functions.grammar import DOUBLE, INTEGER, STRING
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
-
 
 def type_class(data_type: T.DataType) -> str:
     """INTEGER for integral types, DOUBLE for floating and decimal ones, else STRING."""
@@ -25,13 +23,12 @@ def column_text(column: Column, data_type: T.DataType) -> Column:
 
     Strings stay as they are, booleans become ``true``/``false``, numbers
     their decimal text (decimals keep their scale, doubles their shortest
-    round-trip form), timestamps ``yyyy-MM-dd HH:mm:ss``, and lists,
-    structs and maps compact JSON (null struct fields left out).
+    round-trip form), timestamps ``yyyy-MM-dd HH:mm:ss`` with a fraction only
+    if there is one, and lists, structs and maps compact JSON (null struct
+    fields left out).
     """
     if isinstance(data_type, T.StringType):
         return column
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(column, TIMESTAMP_TEXT)
     if isinstance(data_type, (T.ArrayType, T.StructType, T.MapType)):
         return F.to_json(column)
     if isinstance(data_type, T.BinaryType):

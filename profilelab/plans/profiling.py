@@ -34,14 +34,15 @@ COLUMN_KEY = prof.COLUMN_KEY
 TABLE_LOCATIONS = {"tables/businesses": "businesses"}
 
 
-def table_cells(table: DataFrame, location: str) -> DataFrame:
-    """Unpivot a typed table to text cells ``(location, field_index, static_type, value)``."""
-    fields = table.schema.fields
+def table_cells(table: DataFrame, location: str, only: set[int] | None = None) -> DataFrame:
+    """Unpivot a typed table, or ``only`` some of its columns, to text cells ``(location, field_index, static_type, value)``."""
     entries = [
         F.struct(F.lit(i).alias("field_index"), F.lit(type_class(f.dataType)).alias("static_type"),
                  column_text(F.col(f"`{f.name}`"), f.dataType).alias("value"))
-        for i, f in enumerate(fields)
+        for i, f in enumerate(table.schema.fields) if only is None or i in only
     ]
+    if not entries:
+        return table_cells(table.limit(0), location)
     return table.select(F.inline(F.array(*entries))).select(
         F.lit(location).alias("location"), "field_index", "static_type", "value"
     )
@@ -57,7 +58,9 @@ def table_columns(spark: SparkSession, table: DataFrame, location: str) -> DataF
 class ProfilingJob:
     """All profiling DataFrames derived from requests, lines and tables.
 
-    Every attribute is a lazy DataFrame; nothing runs until an action.
+    Every attribute is a lazy DataFrame; nothing runs until an action.  With
+    ``chosen`` (``location``, ``field_name``) only these columns are profiled,
+    and the values of others are neither counted nor moved.
     """
 
     spark: SparkSession
@@ -65,6 +68,7 @@ class ProfilingJob:
     lines: DataFrame
     tables: Mapping[str, DataFrame]
     source_list: DataFrame | None = None
+    chosen: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "ProfilingJob":
@@ -147,7 +151,13 @@ class ProfilingJob:
     # -- unified long format ------------------------------------------------
     @cached_property
     def columns(self) -> DataFrame:
-        """``location, separator, header, field_index, field_name, static_type``."""
+        """The columns to profile: ``location, separator, header, field_index, field_name, static_type``."""
+        if self.chosen is None:
+            return self.all_columns
+        return self.materialize(self.all_columns.join(self.chosen, ["location", "field_name"], "left_semi"))
+
+    @cached_property
+    def all_columns(self) -> DataFrame:
         dcols = delimited.source_columns(self.heads).withColumn("static_type", F.lit(None).cast("string"))
         pcols = self._parquet_union(lambda loc, t: table_columns(self.spark, t, loc))
         if pcols is None:
@@ -186,6 +196,14 @@ class ProfilingJob:
             *SOURCE_KEY, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("row_count"), "column_count"
         )
 
+    def counted_rows(self) -> DataFrame:
+        """Data rows of every source, counted without looking at any value."""
+        counts = self.data_rows.groupBy(*SOURCE_KEY).agg(F.count(F.lit(1)).alias("row_count"))
+        stored = self._parquet_union(lambda loc, t: t.agg(F.lit(loc).alias("location"), F.count(F.lit(1)).alias("row_count")))
+        if stored is None:
+            return counts
+        return counts.unionByName(self.parquet_sources.join(stored, "location").select(*counts.columns))
+
     def keyed_cells(self) -> DataFrame:
         """Cells of all sources, ready for aggregation.
 
@@ -193,8 +211,15 @@ class ProfilingJob:
         and the result is attached afterwards to every header flag it is
         requested with (see ``attach_headers``).
         """
-        dcells = delimited.row_cells(self.data_rows).withColumn("static_type", F.lit(None).cast("string"))
-        pcells = self._parquet_union(lambda loc, t: table_cells(t, loc))
+        only = {}
+        if self.chosen is None:
+            dcells = delimited.row_cells(self.data_rows)
+        else:
+            dcells = delimited.chosen_cells(self.data_rows, self.columns.where("static_type is null"))
+            stored = self.columns.where("static_type is not null").select("location", "field_index").distinct().collect()
+            only = {loc: {row.field_index for row in stored if row.location == loc} for loc in self.tables}
+        dcells = dcells.withColumn("static_type", F.lit(None).cast("string"))
+        pcells = self._parquet_union(lambda loc, t: table_cells(t, loc, only.get(loc)))
         if pcells is None:
             return dcells
         locs = self.parquet_sources.select("location").distinct()
@@ -240,7 +265,8 @@ class ProfilingJob:
     @cached_property
     def profiled(self) -> DataFrame:
         """Every metric of every column of every source (built once per job)."""
-        return prof.profile(self.columns, self.freq, self.source_sizes(self.stats), self.stats)
+        sizes = self.source_sizes(self.stats) if self.chosen is None else self.counted_rows()
+        return prof.profile(self.columns, self.freq, sizes, self.stats)
 
     def profile(self) -> DataFrame:
         return self.profiled
@@ -390,7 +416,9 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("_all_int") | F.col("_all_num"), F.lit(False))
     )
     q = job.attach_headers(sketched.where(numeric).drop("_static", "_all_int", "_all_num"))
-    out = q.select(
+    # Numeric columns of stored tables without rows have no cells, and get nulls.
+    stored = job.columns.where(F.col("static_type").isin(*NUMERIC_TYPES)).select(*COLUMN_KEY)
+    out = stored.join(q, COLUMN_KEY, "full").select(
         *COLUMN_KEY, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     )
     return prof.with_spread(out)
@@ -441,6 +469,31 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.profile().select(*SOURCE_KEY, "field_index", *prof.PROFILE_COLUMNS)
 
 
+def profile_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric of the columns chosen for each source, leaving the values of all others out of the counting."""
+    picks = read_table(spark, data_dir, "column_picks")
+    job = _job(spark, data_dir)
+    job.chosen = picks.select("location", F.explode("field_names").alias("field_name")).where("field_name is not null").distinct()
+    return job.profile().select(*SOURCE_KEY, "field_index", *prof.PROFILE_COLUMNS)
+
+
+def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every metric of every column of stored tables, given by location, in one run."""
+    sources = spark.createDataFrame([("parquet", location, "", True) for location in tables], "kind string, location string, separator string, header boolean")
+    no_lines = spark.createDataFrame([], "path string, line_no bigint, line string")
+    job = ProfilingJob(spark, requests=no_lines, lines=no_lines, tables=tables, source_list=sources)
+    return job.profile().select("location", "field_index", *prof.PROFILE_COLUMNS)
+
+
+#: Tables of the order system, which are profiled as ``tables/`` and their name.
+ORDER_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events", "nation", "region")
+
+
+def profile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the order system's tables."""
+    return profile_tables(spark, {f"tables/{name}": read_table(spark, data_dir, name) for name in ORDER_TABLES})
+
+
 def profile_table(spark: SparkSession, table: DataFrame, location: str = "table") -> DataFrame:
     """Profile one typed table: every metric of every column, one row per column."""
     from profilelab.sources.files import profile_frame

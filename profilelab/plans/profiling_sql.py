@@ -357,3 +357,7 @@ PROFILE_REQUEST_LOOKUP_SQL = (
     ).replace("SELECT k.location, k.separator", "SELECT " + _LOOKUP_ID + " AS request_id, k.location, k.separator", 1)
     + ")"
 )
+
+PROFILE_COLUMN_SUBSET_SQL = f"""
+SELECT p.* FROM ({PROFILE_SOURCES_SQL}) p
+SEMI JOIN (SELECT location, unnest(field_names) AS field_name FROM column_picks) c USING (location, field_name)"""

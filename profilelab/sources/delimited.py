@@ -144,6 +144,13 @@ def row_cells(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     ).withColumn("field_index", F.col("field_index").cast("int"))
 
 
+def chosen_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Unpivot only the given ``columns`` of data rows; the other fields go no further than their line."""
+    wanted = columns.groupBy(*SOURCE_KEY).agg(F.collect_list("field_index").alias("wanted"))
+    picked = F.transform("wanted", lambda i: F.struct(i.alias("field_index"), F.get(F.col("fields"), i).alias("value")))
+    return rows.join(broadcast_small(wanted), SOURCE_KEY).select(*SOURCE_KEY, F.inline(picked))
+
+
 def with_row_index(rows: DataFrame, keys: list[str], order: str, name: str = "row_index") -> DataFrame:
     """Number rows 0, 1, ... within ``keys`` in ``order`` (unique per key).
 
