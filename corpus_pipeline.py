@@ -15,7 +15,7 @@ from profilelab.llm.passages import repeated_passages, without_passages
 from profilelab.llm.quality import score_documents
 from profilelab.llm.similar_texts import similar_groups
 from profilelab.session import scratch_path
-from profilelab.sources.tables import read_table
+from profilelab.sources.tables import read_table, store_step
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -62,6 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each result is stored before the next stage reads it."""
     docs, path = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{path}/{number}")
-        docs = spark.read.parquet(f"{path}/{number}")
+        docs = store_step(stage(spark, docs, sf_dir), f"{path}/{number}")
     return docs

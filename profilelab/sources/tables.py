@@ -58,6 +58,26 @@ def spread_evenly(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
+#: With this setting Spark deletes a query's shuffle files when the query ends, not when its plan is garbage-collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store_step(df: DataFrame, path: str) -> DataFrame:
+    """Write the result of one step of a long job and return it as stored, releasing the disk that its shuffles took.
+
+    The steps that follow read the stored table, so nothing needs the shuffle
+    files again; otherwise those of all steps pile up until the job ends.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the stored table.
 
