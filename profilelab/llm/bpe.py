@@ -10,10 +10,12 @@ fail are merged step by step.
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,7 +31,7 @@ from profilelab.sources.tables import read_table
 NEVER = np.iinfo(np.int64).max
 NO_MERGE, SHORT_WORD = (NEVER, -1), 40
 #: Longer stretches are encoded each time; the ids of others are remembered for this many stretches at most.
-STRETCH_BYTES, KNOWN_STRETCHES = 64, 400_000
+STRETCH_BYTES, KNOWN_STRETCHES = 64, 1_000_000
 
 
 class WordEndBpe:
@@ -169,7 +171,7 @@ class WordEndBpe:
 
 
 class KnownStretches(dict):
-    """Ids, as little-endian 32-bit numbers, of the stretches between ASCII white space."""
+    """Ids, as 32-bit numbers, of the stretches between ASCII white space."""
 
     def __init__(self, bpe: WordEndBpe):
         super().__init__()
@@ -183,7 +185,7 @@ class KnownStretches(dict):
         ids = dict(zip(words, self.bpe.encode_words(words), strict=True))
         for stretch, parts in zip(new, split, strict=True):
             tokens = [token for part in parts for token in (ids[part] if isinstance(part, str) else [part])]
-            self[stretch] = np.array(tokens, dtype="<i4").tobytes()
+            self[stretch] = array("i", tokens).tobytes()
         return [stretch for stretch in new if len(stretch) > STRETCH_BYTES]
 
 
@@ -247,9 +249,54 @@ def decode_ids(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids array<int>, text string")
 
 
+class WrittenStretches(dict):
+    """What the digests are made of: a stretch's ids in decimal, or its decoded text."""
+
+    def __init__(self, known: KnownStretches, write: Callable[[np.ndarray], str]):
+        super().__init__()
+        self.known, self.write = known, write
+
+    def __missing__(self, stretch: bytes) -> bytes:
+        written = self.write(np.frombuffer(self.known[stretch], dtype="<i4")).encode()
+        if len(stretch) <= STRETCH_BYTES:
+            self[stretch] = written
+        return written
+
+
+def digest_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Per document its number of tokens, and SHA-256 digests of its ids in decimal and of the text decoded from them.
+
+    Gives what hashing the columns of ``encode_texts`` and ``decode_ids`` would,
+    but the tokens never leave the task that makes them.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_file("word_bpe_49k.json", tokenizer))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, texts = known_stretches(shipped.value), token_texts(shipped.value)
+        decimal = WrittenStretches(known, lambda ids: " ".join(map(str, ids.tolist())))
+        decoded = WrittenStretches(known, lambda ids: " ".join(texts[ids]))
+        for batch in in_parts(batches):
+            counts, digests = [], ([], [])
+            for group in text_groups(text.as_py() for text in batch.column(1)):
+                stretches = [text.encode().split() if text else [] for text in group]
+                long = known.learn(set().union(*stretches))
+                for found in stretches:
+                    # A stretch may have no tokens; then it adds no space either.
+                    ids = b" ".join(filter(None, map(decimal.__getitem__, found)))
+                    counts.append(ids.count(b" ") + 1 if ids else 0)
+                    digests[0].append(hashlib.sha256(ids).hexdigest())
+                    digests[1].append(hashlib.sha256(b" ".join(filter(None, map(decoded.__getitem__, found)))).hexdigest())
+                for stretch in long:
+                    del known[stretch]
+                if len(known) > KNOWN_STRETCHES:
+                    for table in (known, decimal, decoded):
+                        table.clear()
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), *(pa.array(column, pa.string()) for column in digests)],
+                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests show whether two runs agree without keeping their tokens."""
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"))).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    return digest_tokens(read_table(spark, data_dir, "documents"))

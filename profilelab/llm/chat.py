@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelab.llm.batches import map_batches, tokenizer_file
-from profilelab.llm.byte_tokens import byte_tokenizer
+from profilelab.llm.byte_tokens import byte_tokenizer, encode_bytes
 
 #: Roles with a mark of their own.  Other roles are written out between OTHER_ROLE and TEXT_STARTS.
 ROLES = ("system", "user", "assistant", "tool")
@@ -65,13 +65,13 @@ def format_turns(conversations: DataFrame, tokenizer: str | None = None) -> Data
             parts, ends, learned, chars, total = [], [0], [], [], 0
             for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 role, text = role or "", escape(text or "")
-                content = encoding.encode_to_numpy(text, disallowed_special=())
+                content = encode_bytes(shipped.value, text, special=False)
                 if role in ROLES:
                     mark = MARKS[ROLES.index(role)]
                     turn, written = [reserved[mark]], len(mark)
                 else:
                     name = escape(role)
-                    turn = [reserved[OTHER_ROLE], encoding.encode_to_numpy(name, disallowed_special=()), reserved[TEXT_STARTS]]
+                    turn = [reserved[OTHER_ROLE], encode_bytes(shipped.value, name, special=False), reserved[TEXT_STARTS]]
                     written = len(OTHER_ROLE) + len(name) + len(TEXT_STARTS)
                 start = total + sum(map(len, turn))
                 if role == LEARNED_ROLE:

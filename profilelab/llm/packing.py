@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profilelab.llm.batches import map_batches, tokenizer_file
-from profilelab.llm.byte_tokens import byte_tokenizer
+from profilelab.llm.byte_tokens import encode_bytes
 from profilelab.session import scratch_path
 from profilelab.sources.tables import read_table
 
@@ -48,11 +48,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, size: int =
     shipped = docs.sparkSession.sparkContext.broadcast(described)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, seen = byte_tokenizer(shipped.value), TaskContext.get().partitionId(), Counter()
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encode_bytes(shipped.value, text.as_py() or "", special=True), END_OF_DOCUMENT).astype("<u4")
                 starts = [0, *range(len(ids) % size or size, len(ids), size)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), task, seen[end - start]))

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 from profilelab.llm.batches import map_batches
 from profilelab.llm.shingles import FINISH, MIX, split_words, word_grams
 from profilelab.session import scratch_path
-from profilelab.sources.tables import read_table
+from profilelab.sources.tables import read_table, store_step
 
 #: Words in each half of a seed, and how far the second half may lie from the first.
 HALF_WORDS, NEAREST, FARTHEST = 2, 16, 35
@@ -267,10 +267,8 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Align chains: extend each to where the texts part, and measure how much of the passage agrees."""
     spark = docs.sparkSession
     path = scratch_path(spark, "passages")
-    found.write.parquet(f"{path}/chains")
-    found = spark.read.parquet(f"{path}/chains")
-    found.select("doc_id").union(found.select("source_id")).distinct().write.parquet(f"{path}/documents")
-    wanted = spark.read.parquet(f"{path}/documents")
+    found = store_step(found, f"{path}/chains")
+    wanted = store_step(found.select("doc_id").union(found.select("source_id")).distinct(), f"{path}/documents")
     few = wanted.count() <= BROADCAST_IDS
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,8 +276,8 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
             words = [word_grams(split_words(text.as_py()), 1).astype("<u4").tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.binary())], names=["doc_id", "words"])
 
-    map_batches(docs.join(F.broadcast(wanted) if few else wanted, "doc_id"), hashes, "doc_id bigint, words binary").write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words").dropDuplicates(["doc_id"])
+    hashed = map_batches(docs.join(F.broadcast(wanted) if few else wanted, "doc_id"), hashes, "doc_id bigint, words binary")
+    words = store_step(hashed, f"{path}/words").dropDuplicates(["doc_id"])
     for side, first, last in (("source_id", "source_first", "source_last"), ("doc_id", "first", "last")):
         start = F.greatest(F.col(first) - MARGIN, F.lit(0))
         near = F.substring("words", (4 * start + 1).cast("int"), (4 * (F.col(last) + MARGIN - start)).cast("int"))
@@ -352,8 +350,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     spark = docs.sparkSession
     path = scratch_path(spark, "seeds")
-    tied_to_first(document_seeds(docs)).write.parquet(path)
-    repeated = spark.read.parquet(path)
+    repeated = store_step(tied_to_first(document_seeds(docs)), path)
     shipped = spark.sparkContext.broadcast(seed_map(repeated))
     runs = tied_to_first(document_seeds(docs, lambda words: repeatable_runs(words, shipped.value)))
     found = find_chains(repeated.where("doc_id != source_id")).union(find_chains(runs.where("doc_id != source_id"), LEAST_WORDS, NO_GAPS))
@@ -363,12 +360,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with each repeated passage left only in the document that has it first; all rows and columns stay."""
     columns = docs.columns
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("repeated_spans"))  # bounded by the text's length
+    extra = "_".join(["spans", *columns])  # none of their names
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias(extra))  # bounded by the text's length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("repeated_spans").to_pylist(), strict=True):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column(extra).to_pylist(), strict=True):
                 if spans:
                     data = text.encode()
                     words = [match.span() for match in re.finditer(rb"[^\x20\x09-\x0D]+", data)]
@@ -381,7 +379,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 texts.append(text)
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).select(columns)
 
-    return map_batches(docs.join(spans, "doc_id", "left").select(*columns, "repeated_spans"), cut, docs.schema)
+    return map_batches(docs.join(spans, "doc_id", "left").select(*columns, extra), cut, docs.schema)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

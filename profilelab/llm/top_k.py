@@ -59,7 +59,7 @@ def at_sites(queries: DataFrame, candidates: DataFrame, chosen: Callable[[np.nda
     def meet(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         query, vector = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
         found = pd.DataFrame({"query_id": [], "vec_id": [], "slice": [], "partial": []}, dtype="int64")
-        if len(query) and len(vector) and len(left["part"].iloc[0]):
+        if len(query) and len(vector):
             scores = products(np.stack(left["part"]), np.stack(right["part"]))
             rows, columns = np.nonzero(chosen(scores, left["cutoff"].to_numpy()) & (query[:, None] != vector))
             found = pd.DataFrame({"query_id": query[rows], "vec_id": vector[columns], "slice": key[1], "partial": scores[rows, columns]})
@@ -80,11 +80,12 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, other than the query itself.
 
     Both tables have ``vec_id`` and an integer array ``vector``.  Rows with a
-    null vector are left out, a query only meets vectors of its own length, and
-    a query with fewer partners gets them all.
+    null id or vector are left out, and of rows with one id the smallest vector
+    counts.  A query only meets vectors of its own length, and a query with
+    fewer partners gets them all.
     """
     path = scratch_path(vectors.sparkSession, "vectors")
-    present = [df.select("vec_id", "vector").where("vec_id is not null and vector is not null") for df in (queries, vectors)]
+    present = [df.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")) for df in (queries, vectors)]
     for df, name in zip(present, ("queries", "all"), strict=True):
         df.write.parquet(f"{path}/{name}")
     queries, vectors = (vectors.sparkSession.read.parquet(f"{path}/{name}") for name in ("queries", "all"))

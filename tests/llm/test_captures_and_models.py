@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from profilelab.llm.quality import pooled, score_documents
@@ -46,6 +47,18 @@ def test_search_equals_brute_force(spark):
     assert search(table.where("vec_id < 3"), table.where("vec_id < 4")).count() == 4
 
 
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_search_among_short_vectors(spark, size):
+    """Scores may all be negative, a slice may be empty, and repeated rows count once."""
+    random = np.random.default_rng(size)
+    whole = {i: (random.integers(1, 9, size) * (-1 if i % 2 else 1)).tolist() for i in range(1, 10)}
+    table = spark.createDataFrame([*whole.items(), (4, whole[4]), (4, whole[4])], "vec_id bigint, vector array<bigint>")
+    expected = {(q, rank, i, -score) for q in whole
+                for rank, (score, i) in enumerate(sorted((-int(np.dot(whole[q], v)), i) for i, v in whole.items() if i != q)[:5], 1)}
+    found = search(table, table).collect()
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
 def test_isotonic_regression_is_monotone_and_keeps_the_mean():
     counts, positives = np.array([2.0, 1, 4, 3]), np.array([1.0, 0, 3, 1])
     assert np.allclose(pooled(counts, positives), [1 / 3, 1 / 3, 4 / 7, 4 / 7])

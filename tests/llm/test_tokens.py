@@ -1,5 +1,6 @@
 """Token jobs against the tokenizers library and plain greedy matching."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -9,8 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from profilelab.llm.batches import tokenizer_file
-from profilelab.llm.bpe import KnownStretches, WordEndBpe, decode_ids, encode_texts
-from profilelab.llm.byte_tokens import byte_tokenizer
+from profilelab.llm.bpe import KnownStretches, WordEndBpe, decode_ids, digest_tokens, encode_texts
+from profilelab.llm.byte_tokens import encode_bytes
 from profilelab.llm.chat import escape, format_turns, formatted_digests, read_turns, unescape
 from profilelab.llm.packing import pack_documents, plan_sequences
 from profilelab.llm.word_pieces import PieceCounter, count_pieces
@@ -49,6 +50,13 @@ def test_encoding_and_decoding(docs, no_docs, texts):
     for row in found:
         assert row.ids == encode(texts[row.doc_id]) and row.text == tokenizer.decode(row.ids, skip_special_tokens=False)
     assert decode_ids(encode_texts(no_docs)).count() == 0
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    digests = digest_tokens(docs).collect()
+    assert len(digests) == len(found) and digest_tokens(no_docs).count() == 0
+    for row in digests:
+        ids = encode(texts[row.doc_id])
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(" ".join(map(str, ids))))
+        assert row.decoded_sha256 == digest(tokenizer.decode(ids, skip_special_tokens=False))
 
 
 def test_random_words_merge_exactly():
@@ -101,6 +109,13 @@ def test_chat(spark):
 
 def test_long_runs_encode(tmp_path):
     encode, _ = library("byte_bpe_50k.json")
-    encoding = byte_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    for text in ("a" * 50_000, " " * 50_000, "\n \n" * 9_000, "é" * 9_000):
-        assert encoding.encode_to_numpy(text, allowed_special="all").tolist() == encode(text)
+    for text in ("a" * 50_000, " " * 50_000, "\n \n" * 9_000, "é" * 9_000, f"a {' ' * 1_500_000}b <|endoftext|>"):
+        assert encode_bytes(tokenizer_file("byte_bpe_50k.json"), text, special=True).tolist() == encode(text)
+
+
+def test_very_many_blanks_are_packed_and_formatted(spark):
+    text = f"a {' ' * 1_500_000}b <|endoftext|>"
+    table = spark.createDataFrame([(1, 0, "assistant", text)], "conv_id bigint, turn bigint, role string, text string")
+    assert read_turns(format_turns(table)).first().learned == text
+    packed = pack_documents(table.withColumnRenamed("conv_id", "doc_id"))
+    assert packed.agg({"length": "sum"}).first()[0] == len(library("byte_bpe_50k.json")[0](text)) + 1
