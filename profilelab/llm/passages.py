@@ -14,7 +14,6 @@ has the whole run; only runs whose seeds all repeat can occur twice.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -263,33 +262,76 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[band + len(b) - len(a)])
 
 
+def of_documents(rows: DataFrame, found: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` of documents that occur on either side of a chain."""
+    wanted = store_step(found.select("doc_id").union(found.select("source_id")).distinct(), path)
+    return rows.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "doc_id", "left_semi")
+
+
+def with_surroundings(found: DataFrame, words: DataFrame, margin: int) -> DataFrame:
+    """Chains with the word hashes of both texts around them, ``margin`` words on each side."""
+    for side, first, last in (("source_id", "source_first", "source_last"), ("doc_id", "first", "last")):
+        start = F.greatest(F.col(first) - margin, F.lit(0))
+        near = F.substring("words", (4 * start + 1).cast("int"), (4 * (F.col(last) + margin - start)).cast("int"))
+        found = found.join(words.withColumnRenamed("doc_id", side), side).withColumn(f"near_{first}", near).drop("words")
+    return found
+
+
+def much_in_common(own: np.ndarray, start: int, end: int, source: np.ndarray, source_start: int, source_end: int) -> bool:
+    """Whether enough words around a chain, from ``start`` to ``end`` in one text, also lie around it in the other."""
+    around = own[max(start - LEAST_WORDS, 0):end + LEAST_WORDS]
+    return np.isin(around, source[max(source_start - LEAST_WORDS - SHIFT, 0):source_end + LEAST_WORDS + SHIFT]).sum() >= LEAST_COMMON
+
+
+def without_chance_matches(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Short chains whose surroundings have much in common, and all long ones.
+
+    Most short chains are chance matches.  Few words tell them apart, so that
+    the many words that an alignment may need are only sent for the others.
+    """
+    margin, names = LEAST_WORDS + SHIFT, found.columns
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for first, last, source_first, source_last, *near in zip(*(batch.column(name).to_pylist() for name in (
+                    "first", "last", "source_first", "source_last", "near_first", "near_source_first")), strict=True):
+                own, source = (np.frombuffer(words, dtype="<u4") for words in near)
+                skipped, source_skipped = max(first - margin, 0), max(source_first - margin, 0)
+                keep.append(much_in_common(own, first - skipped, last - skipped, source, source_first - source_skipped, source_last - source_skipped))
+            yield batch.select(names).filter(pa.array(keep, pa.bool_()))
+
+    short = F.col("last") - F.col("first") < LEAST_WORDS
+    return map_batches(with_surroundings(found.where(short), words, margin), check, found.schema).union(found.where(~short))
+
+
 def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Align chains: extend each to where the texts part, and measure how much of the passage agrees."""
-    spark = docs.sparkSession
-    path = scratch_path(spark, "passages")
+    path = scratch_path(docs.sparkSession, "passages")
     found = store_step(found, f"{path}/chains")
-    wanted = store_step(found.select("doc_id").union(found.select("source_id")).distinct(), f"{path}/documents")
-    few = wanted.count() <= BROADCAST_IDS
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [word_grams(split_words(text.as_py()), 1).astype("<u4").tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.binary())], names=["doc_id", "words"])
 
-    hashed = map_batches(docs.join(F.broadcast(wanted) if few else wanted, "doc_id"), hashes, "doc_id bigint, words binary")
+    hashed = map_batches(of_documents(docs, found, f"{path}/documents"), hashes, "doc_id bigint, words binary")
     words = store_step(hashed, f"{path}/words").dropDuplicates(["doc_id"])
-    for side, first, last in (("source_id", "source_first", "source_last"), ("doc_id", "first", "last")):
-        start = F.greatest(F.col(first) - MARGIN, F.lit(0))
-        near = F.substring("words", (4 * start + 1).cast("int"), (4 * (F.col(last) + MARGIN - start)).cast("int"))
-        found = found.join(words.withColumnRenamed("doc_id", side), side).withColumn(f"near_{first}", near).drop("words")
+    found = store_step(without_chance_matches(found, words), f"{path}/likely")
+    found = with_surroundings(found, of_documents(words, found, f"{path}/likely-documents"), MARGIN)
+    # Brings the chains of two documents together, longest first; the join has partitioned them by document already.
+    pair = Window.partitionBy("doc_id", "source_id").orderBy(F.col("first") - F.col("last"), "first", "source_first", "source_last")
+    found = found.withColumn("number", F.row_number().over(pair))
 
     names = ["doc_id", "first_word", "last_word", "source_id", "source_first_word", "source_last_word"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = []
         for batch in batches:
-            rows, known = [], defaultdict(list)
-            for row in sorted(batch.to_pylist(), key=lambda row: row["first"] - row["last"]):
-                passages = known[row["doc_id"], row["source_id"]]
+            rows = []
+            for row in batch.to_pylist():
+                if row["number"] == 1:
+                    passages = []
                 # A chain inside a passage and at its distance leads to that passage again.
                 if any(a <= row["first"] and row["last"] <= b and abs(row["first"] - row["source_first"] - a + c) <= SHIFT for a, b, c in passages):
                     continue
@@ -297,8 +339,7 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
                 skipped, source_skipped = max(row["first"] - MARGIN, 0), max(row["source_first"] - MARGIN, 0)
                 start, end = row["first"] - skipped, row["last"] - skipped
                 source_start, source_end = row["source_first"] - source_skipped, row["source_last"] - source_skipped
-                around = own[max(start - LEAST_WORDS, 0):end + LEAST_WORDS]
-                if np.isin(around, source[max(source_start - LEAST_WORDS - SHIFT, 0):source_end + LEAST_WORDS + SHIFT]).sum() < LEAST_COMMON:
+                if not much_in_common(own, start, end, source, source_start, source_end):
                     continue
                 backward, forward = extensions(own[:start][::-1], source[:source_start][::-1]), extensions(own[end:], source[source_end:])
                 within = None
@@ -322,7 +363,7 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
                 kinds = [pa.int64()] * 6 + [pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=[*names, "similarity"])
 
-    aligned = map_batches(found, align, ", ".join(f"{name} bigint" for name in names) + ", similarity double")
+    aligned = store_step(map_batches(found, align, ", ".join(f"{name} bigint" for name in names) + ", similarity double"), f"{path}/aligned")
     # Several chains can lead to one passage; what lies within another passage of the same two documents says nothing new.
     earlier = Window.partitionBy("doc_id", "source_id").orderBy("first_word", F.desc("last_word"), F.desc("similarity"), "source_first_word", "source_last_word")
     reached = F.max("last_word").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
