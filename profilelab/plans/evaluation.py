@@ -9,6 +9,8 @@ from profilelab.functions.scores import argmax_class
 from profilelab.operators import evaluation as E
 from profilelab.operators import history as H
 from profilelab.operators.manifest import LABEL_NAMES
+from profilelab.operators.suspects import suspect_labels
+from profilelab.plans.photos import drop_prefixed_ids
 from profilelab.session import cut_lineage, scratch_path
 from profilelab.sources.tables import read_table
 
@@ -92,6 +94,11 @@ def per_class_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame
     return E.per_class_by_model(_rows(spark, data_dir))
 
 
+def suspect_photo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered labels that the scoring runs contradict, to correct them before the next training."""
+    return suspect_labels(drop_prefixed_ids(spark, data_dir), read_table(spark, data_dir, "scored_photos"))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of every run and class; the curves' points are written beside it."""
     rows, out_dir = cut_lineage(_rows(spark, data_dir)), scratch_path(spark, "roc-curves")

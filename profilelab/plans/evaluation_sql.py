@@ -2,6 +2,8 @@ r"""Reference SQL (DuckDB dialect) for the evaluation jobs, over ``scored_photos
 
 from __future__ import annotations
 
+from profilelab.plans.photos_sql import DROP_PREFIXED_IDS_SQL
+
 _ROWS = r"""
 WITH dist AS (SELECT DISTINCT * FROM scored_photos),
 rows AS (
@@ -138,3 +140,16 @@ FROM (
               + (count(*) OVER (PARTITION BY run_id, label, score) - 1) / 2 AS mean_rank
     FROM (SELECT run_id, actual, l.c AS label, scores[l.c + 1] AS score FROM rows, range(5) l(c)))
   GROUP BY ALL)"""
+
+SUSPECT_PHOTO_LABELS_SQL = DROP_PREFIXED_IDS_SQL.removesuffix("SELECT * FROM kept") + r""",
+names AS (SELECT ['drink', 'food', 'inside', 'menu', 'outside'] AS names),
+judged AS (
+  SELECT photo_id, count(*)::BIGINT AS n_scored,
+         [avg(exp(scores[1])), avg(exp(scores[2])), avg(exp(scores[3])), avg(exp(scores[4])), avg(exp(scores[5]))] AS means
+  FROM (SELECT DISTINCT * FROM scored_photos WHERE scores IS NOT NULL) GROUP BY photo_id
+),
+labelled AS (SELECT photo_id, label, count(*)::BIGINT AS n_records FROM kept, names WHERE list_contains(names, label) GROUP BY ALL)
+SELECT photo_id, label, names[list_position(list_transform(means, lambda m: list_max(means) - m <= 1e-9), true)] AS suggested,
+       n_records, n_scored, list_max(means) - means[list_position(names, label)] AS margin
+FROM labelled JOIN judged USING (photo_id), names
+WHERE list_max(means) - means[list_position(names, label)] > 1e-9"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from profilelab.operators import manifest as M
 from profilelab.operators import profile as prof
+from profilelab.operators.json_fields import profile_fields
 from profilelab.operators.splits import SPLITS, split_dataset as split_rows, split_segments
 from profilelab.session import cut_lineage, scratch_path
 from profilelab.sources.photos import parse_photo_lines
@@ -38,6 +39,11 @@ def quarantine_photo_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(M.quarantined_lines(parse_photo_lines(_lines(spark, data_dir))), scratch_path(spark, "quarantine"))
 
 
+def profile_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the delivered records have, how often, and of which types, before a schema relies on them."""
+    return profile_fields(_lines(spark, data_dir).select("record"))
+
+
 def drop_prefixed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that may enter the manifest."""
     return M.drop_prefixed_ids(read_photo_records(spark, data_dir))

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from profilelab.functions.grammar import INTEGER_PATTERN, NUMBER_PATTERN, NUMERIC_TYPES, STRING, number_value
 from profilelab.functions.text import column_text, type_class
 from profilelab.operators import profile as prof
+from profilelab.operators.correlations import pair_correlations
+from profilelab.operators.references import reference_candidates
 from profilelab.operators.requests import accepted_sources, latest_submissions, validate_submissions
 from profilelab.sources import delimited
 from profilelab.sources.requests import parse_profile_requests as parse_bodies
 from profilelab.session import cut_lineage
 from profilelab.session import scratch_path
-from profilelab.sources.tables import publish, read_table
+from profilelab.sources.tables import broadcast_small, publish, read_table
 
 SOURCE_KEY = prof.SOURCE_KEY
 COLUMN_KEY = prof.COLUMN_KEY
@@ -229,6 +231,19 @@ class ProfilingJob:
         )
         return dcells.unionByName(pcells)
 
+    def number_rows(self, numeric: DataFrame) -> DataFrame:
+        """Data rows of all sources with the numbers of their ``numeric`` columns; tables have a null header, as in ``keyed_cells``."""
+        wanted = numeric.where("static_type is null").groupBy(*SOURCE_KEY).agg(F.sort_array(F.collect_list("field_index")).alias("wanted"))
+        numbers = F.transform("wanted", lambda i: F.struct(i.alias("field_index"), number_value(F.get(F.col("fields"), i)).alias("x")))
+        rows = self.data_rows.join(broadcast_small(wanted), SOURCE_KEY).select(*SOURCE_KEY, numbers.alias("numbers"))
+        requested = {row.location for row in self.parquet_sources.select("location").distinct().collect()}
+        for location, table in self.tables.items():
+            columns = [F.struct(F.lit(i).alias("field_index"), F.col(f"`{f.name}`").cast("double").alias("x"))
+                       for i, f in enumerate(table.schema.fields) if type_class(f.dataType) in NUMERIC_TYPES]
+            if location in requested and columns:
+                rows = rows.union(table.select(F.lit(location), F.lit(""), F.lit(None).cast("boolean"), F.array(*columns)))
+        return rows
+
     def attach_headers(self, aggregated: DataFrame) -> DataFrame:
         """Give aggregated parquet rows (null header) the header flags they are requested with."""
         delim = aggregated.where(F.col("header").isNotNull())
@@ -424,6 +439,18 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.with_spread(out)
 
 
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every two numeric columns of every source, over the rows in which both are filled."""
+    job = _job(spark, data_dir)
+    typed = job.column_types(job.summary).where(F.col("field_type").isin(*NUMERIC_TYPES)).join(job.columns.select(*COLUMN_KEY, "static_type"), COLUMN_KEY)
+    numeric = cut_lineage(typed.select(*COLUMN_KEY, "field_name", "static_type"))
+    others = numeric.select(*SOURCE_KEY, F.col("field_index").alias("other_index"), F.col("field_name").alias("other_name"))
+    pairs = numeric.join(others, SOURCE_KEY).where("field_index < other_index")
+    found = job.attach_headers(pair_correlations(job.number_rows(numeric)))
+    return pairs.join(found, [*COLUMN_KEY, "other_index"], "left").select(
+        *SOURCE_KEY, "field_index", "other_index", "field_name", "other_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "correlation")
+
+
 def type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per value class (NULL, INTEGER, DOUBLE, STRING) of every column."""
     return prof.class_counts(_job(spark, data_dir).summary)
@@ -494,6 +521,17 @@ def profile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_tables(spark, {f"tables/{name}": read_table(spark, data_dir, name) for name in ORDER_TABLES})
 
 
+def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the order system's tables can refer to which keys."""
+    cells = None
+    for name in ORDER_TABLES:
+        table = read_table(spark, data_dir, name)
+        names = F.array(*[F.lit(column) for column in table.columns])
+        part = table_cells(table, f"tables/{name}").select("location", F.get(names, F.col("field_index")).alias("field_name"), "value")
+        cells = part if cells is None else cells.union(part)
+    return reference_candidates(cells)
+
+
 def profile_table(spark: SparkSession, table: DataFrame, location: str = "table") -> DataFrame:
     """Profile one typed table: every metric of every column, one row per column."""
     from profilelab.sources.files import profile_frame
