@@ -26,10 +26,11 @@ from profilelab.session import scratch_path
 from profilelab.sources.tables import read_table
 
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
-#: Steps of multiplicative weights in a round of the linear program, and the rate at which a length's price falls while it is served.
-STEPS, RATE = 1000, 0.02
-#: First prices are lengths to this power: over 1, as long pieces are the hardest to place and should go first.
-STEEPNESS = 1.4
+#: Steps of multiplicative weights in a round of the linear program.
+STEPS = 1000
+#: The rates at which a length's price falls while it is served, each with the power of lengths that gives the first prices.
+#: Slow prices fill sequences best where there are many lengths; fast ones keep a few frequent lengths in balance.
+SCHEDULES = ((0.02, 1.4), (10, 1.0))
 #: What rounding leaves over goes through another round, until so few pieces are left that best fit can place them one by one.
 SINGLY = 20_000
 
@@ -87,22 +88,25 @@ def fullest(prices: np.ndarray) -> Counter:
     return found
 
 
-def solve_program(counts: np.ndarray) -> dict[tuple[tuple[int, int], ...], float]:
+def solve_program(counts: np.ndarray, rate: float, steepness: float) -> dict[tuple[tuple[int, int], ...], float]:
     """How often to use each configuration, as fractions that serve no length beyond its count.
 
     Multiplicative weights: each step uses the configuration that is worth most
-    at the present prices as often as its scarcest length allows, and lowers the
-    prices of its lengths by the share of them that it served.
+    at the present prices for a part of its scarcest length, and lowers the
+    prices of its lengths by the share of them that it served.  The fewer
+    lengths there are, the smaller the part can be.
     """
     left, wanted, shares = counts.astype(float), np.maximum(counts, 1), Counter()
-    prices = (np.arange(len(counts)) / len(counts)) ** STEEPNESS
+    prices = (np.arange(len(counts)) / len(counts)) ** steepness
+    part = min(3 * np.count_nonzero(counts) / STEPS, 1)
     for _ in range(STEPS):
         if not (found := fullest(np.where(left >= 1, prices, 0))):
             break
-        share = min(left[length] / n for length, n in found.items())
+        step = max(part * min(wanted[length] / n for length, n in found.items()), 1)
+        share = min(step, *(left[length] / n for length, n in found.items()))
         for length, n in found.items():
             left[length] -= n * share
-            prices[length] *= np.exp(-RATE * n * share / wanted[length])
+            prices[length] *= np.exp(-rate * n * share / wanted[length])
         shares[tuple(sorted(found.items()))] += share
     return shares
 
@@ -120,16 +124,12 @@ def best_fit(counts: np.ndarray) -> Counter:
     return Counter(tuple(sorted(Counter(sequence).items())) for held in rooms for sequence in held)
 
 
-def plan_sequences(counts: np.ndarray) -> np.ndarray:
-    """Places for ``counts[n]`` pieces of every length ``n``, as runs of equal lengths in equal sequences.
-
-    A row is (length, rank of the run's first piece among those of its length,
-    pieces in each sequence, first sequence, place in the sequence).
-    """
+def filled_sequences(counts: np.ndarray, rate: float, steepness: float) -> list[tuple[tuple[tuple[int, int], ...], int]]:
+    """Configurations and how often to use each, so that every piece has a place."""
     left, uses = counts.copy(), []
     while left.any():
         rounded = 0
-        for config, share in solve_program(left).items():
+        for config, share in solve_program(left, rate, steepness).items():
             times = min([int(share + 1e-6), *(int(left[length]) // n for length, n in config)])
             if times:
                 uses.append((config, times))
@@ -139,8 +139,22 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
         if left.sum() <= SINGLY or not rounded:
             uses.extend(best_fit(left).items())
             break
+    return uses
+
+
+def fewest_sequences(counts: np.ndarray) -> list[tuple[tuple[tuple[int, int], ...], int]]:
+    """The best of the plans that the price schedules lead to."""
+    return min((filled_sequences(counts, *schedule) for schedule in SCHEDULES), key=lambda uses: sum(times for _, times in uses))
+
+
+def plan_sequences(counts: np.ndarray) -> np.ndarray:
+    """Places for ``counts[n]`` pieces of every length ``n``, as runs of equal lengths in equal sequences.
+
+    A row is (length, rank of the run's first piece among those of its length,
+    pieces in each sequence, first sequence, place in the sequence).
+    """
     runs, ranks, sequence = [], Counter(), 0
-    for config, times in uses:
+    for config, times in fewest_sequences(counts):
         place = 0
         for length, n in config:
             runs.append((length, ranks[length], n, sequence, place))

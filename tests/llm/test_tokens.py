@@ -13,7 +13,7 @@ from profilelab.llm.batches import tokenizer_file
 from profilelab.llm.bpe import KnownStretches, WordEndBpe, decode_ids, digest_tokens, encode_texts
 from profilelab.llm.byte_tokens import encode_bytes
 from profilelab.llm.chat import escape, format_turns, formatted_digests, read_turns, unescape
-from profilelab.llm.packing import pack_documents, plan_sequences
+from profilelab.llm.packing import fewest_sequences, pack_documents, plan_sequences
 from profilelab.llm.word_pieces import PieceCounter, count_pieces
 
 
@@ -119,3 +119,15 @@ def test_very_many_blanks_are_packed_and_formatted(spark):
     assert read_turns(format_turns(table)).first().learned == text
     packed = pack_documents(table.withColumnRenamed("conv_id", "doc_id"))
     assert packed.agg({"length": "sum"}).first()[0] == len(library("byte_bpe_50k.json")[0](text)) + 1
+
+
+@pytest.mark.parametrize(("lengths", "enough"), [({400: 60_000, 312: 120_000, 224: 30_000}, 67_500), ({600: 1000, 400: 1000, 24: 1000}, 1000), ({1024: 5}, 5), ({}, 0)])
+def test_few_frequent_lengths_are_packed_in_balance(lengths, enough):
+    counts = np.zeros(1025, dtype=np.int64)
+    counts[list(lengths)] = list(lengths.values())
+    placed, uses = np.zeros_like(counts), fewest_sequences(counts)
+    for config, times in uses:
+        assert sum(length * n for length, n in config) <= 1024
+        for length, n in config:
+            placed[length] += n * times
+    assert (placed == counts).all() and sum(times for _, times in uses) <= enough
