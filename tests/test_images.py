@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,13 @@ def test_cropped_photos_leave_a_worker_a_few_at_a_time():
         assert [part.num_rows for part in parts] == [S.SLICE, S.SLICE, 2]
         assert [path for part in parts for path in part.column("path").to_pylist()] == [str(i) for i in range(n - 1)]
         assert len(parts[0].column("rgb")[0]) == 8 * 8 * 3
+
+
+@pytest.mark.parametrize("stage,length", [("features", 125), ("tensor", 3 * 32 * 32)])
+def test_prepared_photos_leave_a_worker_a_few_at_a_time(stage, length):
+    photo = make_png(RNG.integers(0, 256, size=(9, 12, 3), dtype=np.uint8), 2)
+    n = S.SLICE + 2
+    columns = (pd.Series([photo] * (n - 1) + [b"broken"]), pd.Series([[0.5] * I.N_DRAWS] * n), pd.Series([True] * n), pd.Series([False] * n))
+    parts = list(I.prepare_udf(32, stage).func(iter([columns])))
+    assert [len(part) for part in parts] == [S.SLICE, 2]
+    assert len(parts[0].iloc[0]) == length and parts[1].iloc[1] is None
