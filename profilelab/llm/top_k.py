@@ -5,7 +5,8 @@ First, each slice lists its best partial scores for every query; scoring these
 few pairs in full gives a cutoff that the true k-th score can't fall below.
 A pair that reaches the cutoff must reach an equal share of it in some slice, so
 in the second phase each slice gives all pairs that do.  The third scores these
-in full and keeps the best.
+in full and keeps the best.  The slices of a block of vectors lie together, so
+pairs are scored where they are found and only the best ones are sent on.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profilelab.session import scratch_path, ship_package
-from profilelab.sources.tables import read_table
+from profilelab.sources.tables import read_table, store_step
 
 K, SLICES = 5, 2
-#: Queries and candidates that meet in one task at a time.
-QUERY_BLOCK, CANDIDATE_BLOCK = 1_000, 10_000
+#: Queries and candidates that meet in one task at a time, and the queries that are scored together there.
+QUERY_BLOCK, CANDIDATE_BLOCK, AT_ONCE = 20_000, 20_000, 128
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -38,41 +39,54 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(float) @ right.T.astype(float)).astype(np.int64) if most < 2**53 else left @ right.T
 
 
-def at_sites(queries: DataFrame, candidates: DataFrame, chosen: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Pairs that ``chosen`` marks in some slice, with their partial score there.
+def k_best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Places of each query's ``k`` highest scores; ties go to the smaller vector id."""
+    order = np.lexsort((vector, -score, query))
+    first = np.searchsorted(query[order], query[order])
+    return order[np.arange(len(order)) - first < k]
 
-    Blocks of queries meet blocks of candidates, slice by slice, so a task
-    holds two blocks whatever the size of the tables.  ``chosen`` gets the
-    partial scores (a row for each query) and the queries' cutoffs.
+
+def at_sites(queries: DataFrame, candidates: DataFrame, chosen: Callable[[np.ndarray, np.ndarray], np.ndarray], k: int) -> DataFrame:
+    """Pairs that ``chosen`` marks in some slice, with their full score: the ``k`` best of each query and block of candidates.
+
+    Blocks of queries meet blocks of candidates, so a task holds two blocks
+    whatever the size of the tables.  ``chosen`` gets a slice's partial scores
+    (a row for each query) and the queries' cutoffs.
     """
     ship_package(queries.sparkSession)
     n_queries, n_candidates = (-(-df.count() // size) for df, size in ((queries, QUERY_BLOCK), (candidates, CANDIDATE_BLOCK)))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(max(n, 1))).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
-    width = F.ceil(F.size("vector") / SLICES).cast("int")
-    keys = ["dimensions", "slice", "query_block", "candidate_block"]
-
-    def parts(df: DataFrame) -> DataFrame:
-        return (df.withColumn("dimensions", F.size("vector")).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-                .withColumn("part", F.slice("vector", F.col("slice") * width + 1, width)).drop("vector"))
-
-    def meet(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        query, vector = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
-        found = pd.DataFrame({"query_id": [], "vec_id": [], "slice": [], "partial": []}, dtype="int64")
-        if len(query) and len(vector):
-            scores = products(np.stack(left["part"]), np.stack(right["part"]))
-            rows, columns = np.nonzero(chosen(scores, left["cutoff"].to_numpy()) & (query[:, None] != vector))
-            found = pd.DataFrame({"query_id": query[rows], "vec_id": vector[columns], "slice": key[1], "partial": scores[rows, columns]})
-        return found
-
-    left = parts(queries).withColumn("query_block", block(n_queries)).withColumn("candidate_block", every(n_candidates))
-    right = parts(candidates).withColumn("candidate_block", block(n_candidates)).withColumn("query_block", every(n_queries))
-    return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(meet, "query_id bigint, vec_id bigint, slice int, partial bigint")
-
-
-def best(scored: DataFrame, by: str, among: list[str], k: int) -> DataFrame:
-    """Rows with the ``k`` highest values of ``by`` among equals in ``among``, ranked; ties go to the smaller vec_id."""
-    order = Window.partitionBy(*among).orderBy(F.desc(by), "vec_id")
+    keys = ["dimensions", "query_block", "candidate_block"]
+
+    def meet(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
+        if len(left) and len(right):
+            ids, vectors = right["vec_id"].to_numpy(), np.stack(right["vector"])
+            width = -(-vectors.shape[1] // SLICES)
+            for start in range(0, len(left), AT_ONCE):
+                part = left.iloc[start:start + AT_ONCE]
+                query, sides, cutoff = part["vec_id"].to_numpy(), np.stack(part["vector"]), part["cutoff"].to_numpy()
+                total, marked = np.zeros((len(query), len(ids)), dtype=np.int64), np.zeros((len(query), len(ids)), dtype=bool)
+                for first in range(0, SLICES * width, width) if width else [0]:
+                    partial = products(sides[:, first:first + width], vectors[:, first:first + width])
+                    marked |= chosen(partial, cutoff)
+                    total += partial
+                rows, columns = np.nonzero(marked & (total >= cutoff[:, None]) & (query[:, None] != ids))
+                pairs = query[rows], ids[columns], total[rows, columns]
+                kept = k_best(*pairs, k)
+                found.append(pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), (values[kept] for values in pairs), strict=True))))
+        return pd.concat(found)
+
+    left, right = (df.withColumn("dimensions", F.size("vector")) for df in (queries, candidates))
+    left = left.withColumn("query_block", block(n_queries)).withColumn("candidate_block", every(n_candidates))
+    right = right.withColumn("candidate_block", block(n_candidates)).withColumn("query_block", every(n_queries))
+    return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(meet, "query_id bigint, vec_id bigint, score bigint")
+
+
+def best(scored: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` highest scores, ranked; ties go to the smaller vec_id."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -86,28 +100,24 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     """
     path = scratch_path(vectors.sparkSession, "vectors")
     present = [df.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")) for df in (queries, vectors)]
-    for df, name in zip(present, ("queries", "all"), strict=True):
-        df.write.parquet(f"{path}/{name}")
-    queries, vectors = (vectors.sparkSession.read.parquet(f"{path}/{name}") for name in ("queries", "all"))
+    queries, vectors = (store_step(df, f"{path}/{name}") for df, name in zip(present, ("queries", "all"), strict=True))
     # Of equal vectors only the first k, and one more in place of the query itself, can come into any list.
     same = Window.partitionBy("vector_hash", "vector").orderBy("vec_id")
-    candidates = (vectors.withColumn("vector_hash", F.xxhash64("vector")).withColumn("nth", F.row_number().over(same))
-                  .where(F.col("nth") <= k + 1).select("vec_id", "vector"))
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        sides = pairs.select("query_id", "vec_id").distinct().join(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id")
-        product = F.aggregate(F.zip_with("query", "vector", lambda x, y: x * y), F.lit(0).cast("bigint"), lambda total, x: total + x)
-        return sides.join(vectors, "vec_id").select("query_id", "vec_id", product.alias("score"))
+    candidates = store_step(vectors.withColumn("vector_hash", F.xxhash64("vector")).withColumn("nth", F.row_number().over(same))
+                            .where(F.col("nth") <= k + 1).select("vec_id", "vector"), f"{path}/candidates")
 
     def locally_best(scores: np.ndarray, _: np.ndarray) -> np.ndarray:
-        least = np.partition(scores, -min(k + 1, scores.shape[1]), axis=1)[:, -min(k + 1, scores.shape[1])]
-        return scores >= least[:, None]
-
-    lists = best(at_sites(queries.withColumn("cutoff", F.lit(0).cast("bigint")), candidates, locally_best), "partial", ["query_id", "slice"], k)
-    cutoffs = best(scored(lists), "score", ["query_id"], k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
-    with_cutoff = queries.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(-(2**62))))
-    enough = at_sites(with_cutoff, candidates, lambda scores, cutoff: scores >= -(-cutoff // SLICES)[:, None])
-    return best(scored(enough), "score", ["query_id"], k).select("query_id", "rank", "vec_id", "score")
+        """The k highest partial scores of each query, and one more in place of the query itself."""
+        marked, n = np.zeros(scores.shape, dtype=bool), min(k + 1, scores.shape[1])
+        np.put_along_axis(marked, np.argpartition(scores, -n, axis=1)[:, -n:], True, axis=1)
+        return marked
+
+    no_cutoff = F.lit(-(2**62))
+    lists = at_sites(queries.withColumn("cutoff", no_cutoff), candidates, locally_best, k)
+    cutoffs = store_step(best(lists, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff")), f"{path}/cutoffs")
+    with_cutoff = queries.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", no_cutoff))
+    enough = at_sites(with_cutoff, candidates, lambda scores, cutoff: scores >= -(-cutoff // SLICES)[:, None], k)
+    return best(enough, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilelab.llm.quality import pooled, score_documents
-from profilelab.llm.top_k import search, whole_numbers
+from profilelab.llm.top_k import at_sites, search, whole_numbers
 from profilelab.llm.warc import assemble_captures, page_captures, read_records, write_archives
 from tests.llm.conftest import prose
 
@@ -74,3 +74,13 @@ def test_classifier_tells_unseen_junk_from_prose(spark, no_docs):
     assert all(0 <= row.score <= 1 for row in found.values()) and len(found) == 602
     assert abs(score_documents(docs, labels.limit(0)).first().score - 0.5) < 0.01
     assert score_documents(no_docs, labels).count() == 0
+
+
+def test_only_the_best_pairs_of_a_block_are_sent_on(spark):
+    rows = np.random.default_rng(3).integers(-50, 50, size=(400, 6))
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id bigint, vector array<bigint>")
+    queries = vectors.where("vec_id < 150").selectExpr("*", "-1000000L as cutoff")
+    found = at_sites(queries, vectors, lambda scores, _: np.ones(scores.shape, dtype=bool), 2).collect()
+    scores = rows @ rows.T
+    want = {(q, v, int(scores[q, v])) for q in range(150) for v in sorted(set(range(400)) - {q}, key=lambda v: (-scores[q, v], v))[:2]}
+    assert len(found) == 300 and {tuple(row) for row in found} == want
