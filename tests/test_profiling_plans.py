@@ -6,6 +6,7 @@ import pytest
 
 from profilelab.operators import profile as prof
 from profilelab.plans import profiling as P
+from profilelab.plans import reports
 
 
 def plan(df) -> str:
@@ -33,3 +34,19 @@ def test_lines_and_values_stay_where_they_are(spark, data_root):
         assert "partial_sum" in plan(joined) and "BroadcastHashJoin" in plan(joined)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job, name", [
+    (reports, "report_store_state"),
+])
+def test_types_are_found_without_sorting_cells(spark, data_root, monkeypatch, job, name):
+    plans, materialize = [], P.ProfilingJob.materialize
+
+    def recorded(self, df):
+        if "min_length" in df.columns:
+            plans.append(plan(df))
+        return materialize(self, df)
+
+    monkeypatch.setattr(P.ProfilingJob, "materialize", recorded)
+    getattr(job, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert plans and not any("SortAggregate" in text for text in plans)
