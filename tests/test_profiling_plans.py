@@ -6,7 +6,7 @@ import pytest
 
 from profilelab.operators import profile as prof
 from profilelab.plans import profiling as P
-from profilelab.plans import reports
+from profilelab.plans import reports, upkeep
 
 
 def plan(df) -> str:
@@ -38,6 +38,7 @@ def test_lines_and_values_stay_where_they_are(spark, data_root):
 
 @pytest.mark.parametrize("job, name", [
     (reports, "report_store_state"),
+    (upkeep, "schema_drift"),
 ])
 def test_types_are_found_without_sorting_cells(spark, data_root, monkeypatch, job, name):
     plans, materialize = [], P.ProfilingJob.materialize
