@@ -40,6 +40,7 @@ def test_lines_and_values_stay_where_they_are(spark, data_root):
     (reports, "report_store_state"),
     (upkeep, "schema_drift"),
     (P, "column_correlations"),
+    (P, "column_counts"),
 ])
 def test_types_are_found_without_sorting_cells(spark, data_root, monkeypatch, job, name):
     plans, materialize = [], P.ProfilingJob.materialize
