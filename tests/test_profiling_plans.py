@@ -45,6 +45,7 @@ def test_lines_and_values_stay_where_they_are(spark, data_root):
     (P, "column_min_max"),
     (P, "infer_column_types"),
     (reports, "layout_documents"),
+    (P, "table_shape"),
 ])
 def test_types_are_found_without_sorting_cells(spark, data_root, monkeypatch, job, name):
     plans, materialize = [], P.ProfilingJob.materialize
