@@ -46,6 +46,7 @@ def test_lines_and_values_stay_where_they_are(spark, data_root):
     (P, "infer_column_types"),
     (reports, "layout_documents"),
     (P, "table_shape"),
+    (P, "type_histogram"),
 ])
 def test_types_are_found_without_sorting_cells(spark, data_root, monkeypatch, job, name):
     plans, materialize = [], P.ProfilingJob.materialize
