@@ -30,6 +30,8 @@ from profilelab.functions.formatting import NULL_TEXT, frequency_text, integer_t
 from profilelab.operators.metrics import PRECISION_LEVEL, metric_rows
 from profilelab.operators.profile import COLUMN_KEY
 from profilelab.operators.quantiles import exact_quantiles
+from profilelab.session import cut_lineage
+from profilelab.sources.tables import broadcast_small
 
 NON_NUMERIC_CHAR = r"[^-+.0-9]"
 
@@ -45,7 +47,7 @@ def compat_metrics(freq: DataFrame, columns: DataFrame) -> DataFrame:
     """Compat metric rows for every column (``columns`` gives names and stored types)."""
     nonnull = F.col("value").isNotNull()
     f = freq.withColumn("cx", F.col("value").try_cast("double"))
-    per = f.groupBy(*COLUMN_KEY).agg(
+    per = cut_lineage(f.groupBy(*COLUMN_KEY).agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(nonnull, F.col("n"))).alias("nonnull"),
         F.count("value").alias("cardinality"),
@@ -57,12 +59,12 @@ def compat_metrics(freq: DataFrame, columns: DataFrame) -> DataFrame:
         F.max("value").alias("max_text"),
         F.sum(F.when(F.col("cx").isNotNull(), F.col("n"))).alias("nx"),
         F.sum(F.col("n") * F.col("cx")).alias("sx"),
-    )
+    ))
     quartiles = exact_quantiles(f.select(*COLUMN_KEY, F.col("cx").alias("x"), "n"), COLUMN_KEY, [0.25, 0.5, 0.75])
     mean = F.col("sx") / F.col("nx")
-    moments = f.join(per.select(*COLUMN_KEY, mean.alias("mu")), COLUMN_KEY).where(F.col("cx").isNotNull()).groupBy(
-        *COLUMN_KEY
-    ).agg(
+    # The means are broadcast, so that the values of one column stay spread over many tasks.
+    means = broadcast_small(per.select(*COLUMN_KEY, mean.alias("mu")))
+    moments = f.where(F.col("cx").isNotNull()).join(means, COLUMN_KEY).groupBy(*COLUMN_KEY).agg(
         F.sum(F.col("n") * F.pow(F.col("cx") - F.col("mu"), 2)).alias("m2"),
         F.sum(F.col("n") * F.pow(F.col("cx") - F.col("mu"), 3)).alias("m3"),
         F.sum(F.col("n") * F.pow(F.col("cx") - F.col("mu"), 4)).alias("m4"),

@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from profilelab.operators import compat
 from profilelab.operators import profile as prof
 from profilelab.plans import profiling as P
 from profilelab.plans import reports, upkeep
@@ -59,3 +61,14 @@ def test_types_are_found_without_sorting_cells(spark, data_root, monkeypatch, jo
     monkeypatch.setattr(P.ProfilingJob, "materialize", recorded)
     getattr(job, name)(spark, os.path.join(data_root, "sf0.001"))
     assert plans and not any("SortAggregate" in text for text in plans)
+
+
+def test_values_of_a_column_stay_spread_for_original_moments(spark, data_root, monkeypatch):
+    job = P.ProfilingJob.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    monkeypatch.setattr(compat, "exact_quantiles", lambda values, keys, probs: values.select(*keys, F.array("x", "x", "x").alias("q")).limit(0))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(compat.compat_metrics(job.freq, job.columns))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
