@@ -72,3 +72,18 @@ def test_values_of_a_column_stay_spread_for_original_moments(spark, data_root, m
         assert "BroadcastHashJoin" in plan(compat.compat_metrics(job.freq, job.columns))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_columns_of_text_rank_their_rarest_values(spark, data_root, monkeypatch):
+    ranked, rarest = prof.ranked_values, []
+
+    def recorded(freq, ascending):
+        if ascending:
+            rarest.append(freq)
+        return ranked(freq, ascending)
+
+    monkeypatch.setattr(prof, "ranked_values", recorded)
+    job = P.ProfilingJob.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    job.profile()
+    numbers = job.numeric_columns(job.stats)
+    assert len(rarest) == 1 and not rarest[0].isEmpty() and rarest[0].join(numbers, P.COLUMN_KEY, "left_semi").isEmpty()
