@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from profilelab.llm.batches import map_batches
-from profilelab.llm.shingles import FINISH, MIX, split_words, word_grams
+from profilelab.llm.batches import in_parts, map_batches
+from profilelab.llm.shingles import FINISH, MIX, run_hashes, text_words
 from profilelab.session import scratch_path
 from profilelab.sources.tables import read_table, store_step
 
@@ -43,39 +44,60 @@ CHANGE_COSTS = (3, 2, 1.5, 4)
 LEAST_COMMON = 30
 #: An extension ends once it has lost so much against its best.  A replaced word with RESUME agreeing ones after it always pays.
 GIVE_UP, RESUME = 24, 4
+#: Texts and seeds that are worked on at a time, so that they stay in the processor's cache.
+TEXTS, AT_ONCE = 100, 8192
+#: Chains that are extended together, and the longest texts whose distance is found without a band.
+TOGETHER, BIT_WORDS = 1000, 20_000
 #: Repeated seeds are marked in a map of so many bits; seeds that share a bit cost time but lose nothing.
 MAP_BITS = 27
 #: So many ids may be sent to every executor; beyond that they are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
 
-def seed_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of a text and the words at which they start.
+def seed_places(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of some texts and the words at which they start, given the hashes of all words and where each text starts.
 
     Every other pair of words, by its hash, starts a seed.  Of the pairs in
     reach the one with the least joint hash completes it.
     """
-    grams = word_grams(words, HALF_WORDS)
-    starts = np.flatnonzero(grams[:max(len(grams) - FARTHEST, 0)] & np.uint64(1))
-    first = grams[starts] * MIX
-    seeds = np.full(len(starts), np.iinfo(np.uint64).max)
-    for far in range(NEAREST, FARTHEST + 1):
-        joint = (first + grams[starts + far]) * FINISH
-        np.minimum(seeds, joint ^ (joint >> np.uint64(32)), out=seeds)
-    new = np.append(True, seeds[1:] != seeds[:-1])[:len(seeds)]  # one word said over and over gives one seed
-    return seeds[new], starts[new]
-
-
-def document_seeds(docs: DataFrame, seeds_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]] = seed_places) -> DataFrame:
+    if len(words) < FARTHEST + HALF_WORDS:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    grams = run_hashes(words, HALF_WORDS)
+    fits = room_after(starts) >= FARTHEST + HALF_WORDS
+    places = np.flatnonzero((grams & np.uint64(1)).astype(bool) & fits[:len(grams)])
+    seeds = np.full(len(places), np.iinfo(np.uint64).max)
+    for at in range(0, len(places), AT_ONCE):
+        some, least = places[at:at + AT_ONCE], seeds[at:at + AT_ONCE]
+        first = grams[some] * MIX
+        for far in range(NEAREST, FARTHEST + 1):
+            joint = grams[some + far]
+            joint += first
+            joint *= FINISH
+            joint ^= joint >> np.uint64(32)
+            np.minimum(least, joint, out=least)
+    new = changes(seeds, places, starts)  # one word said over and over gives one seed
+    return seeds[new], places[new]
+
+
+def room_after(starts: np.ndarray) -> np.ndarray:
+    """For each word, how many words its text has from there on."""
+    return np.repeat(starts[1:], np.diff(starts)) - np.arange(starts[-1])
+
+
+def changes(hashes: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where a hash differs from the one before it in the same text."""
+    texts = np.searchsorted(starts, places, side="right")
+    return np.append(True, (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1]))[:len(hashes)]
+
+
+def document_seeds(docs: DataFrame, seeds_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] = seed_places) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                seeds, places = seeds_of(split_words(text.as_py()))
-                parts.append((seeds.view(np.int64), np.full(len(seeds), doc_id, dtype=np.int64), places.astype(np.int32)))
-            if parts:
-                columns = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
-                yield from pa.Table.from_arrays(columns, names=["seed", "doc_id", "place"]).to_batches(max_chunksize=100_000)
+        for batch in in_parts(batches, TEXTS):
+            words, starts = text_words(batch.column(1))
+            seeds, places = seeds_of(words, starts)
+            texts = np.searchsorted(starts, places, side="right") - 1
+            columns = [pa.array(seeds.view(np.int64)), batch.column(0).take(pa.array(texts)), pa.array((places - starts[texts]).astype(np.int32))]
+            yield from pa.Table.from_arrays(columns, names=["seed", "doc_id", "place"]).to_batches(max_chunksize=100_000)
 
     return map_batches(docs, find, "seed bigint, doc_id bigint, place int")
 
@@ -91,25 +113,23 @@ def seed_map(repeated: DataFrame) -> np.ndarray:
     return found
 
 
-def repeatable_runs(words: list[bytes], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeatable_runs(words: np.ndarray, starts: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the runs of LEAST_WORDS words that may occur elsewhere, given the map of repeated seeds.
 
     Wherever a run occurs, it has the same seeds, but for those that reach beyond its end.
     """
     if len(words) < LEAST_WORDS:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    seeds, places = seed_places(words)
+    seeds, places = seed_places(words, starts)
     bits = (seeds & np.uint64((1 << MAP_BITS) - 1)).astype(np.int64)
     single = np.zeros(len(words) + 1, dtype=np.int64)
     single[places + 1] = (repeated[bits >> 3] >> (bits & 7) & 1) == 0
     single = single.cumsum()
-    starts = np.arange(len(words) - LEAST_WORDS + 1)
-    starts = starts[single[starts + LEAST_WORDS - FARTHEST - HALF_WORDS + 1] == single[starts]]
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64), starts
-    runs = word_grams(words, LEAST_WORDS)[starts]
-    new = np.append(True, runs[1:] != runs[:-1])
-    return runs[new], starts[new]
+    runs = np.flatnonzero(room_after(starts) >= LEAST_WORDS)
+    runs = runs[single[runs + LEAST_WORDS - FARTHEST - HALF_WORDS + 1] == single[runs]]
+    hashes = run_hashes(words, LEAST_WORDS)[runs]
+    new = changes(hashes, runs, starts)
+    return hashes[new], runs[new]
 
 
 class PrefixMaximum:
@@ -132,6 +152,11 @@ class PrefixMaximum:
         return found
 
 
+def stretch_ends(places: np.ndarray, sources: np.ndarray, words: int) -> np.ndarray:
+    """Whether the next match has another distance or is too far away, for every match but the last."""
+    return (np.diff(places - sources) != 0) | (np.diff(places) > words + WINDOW)
+
+
 def chains(places: np.ndarray, sources: np.ndarray, words: int = SEED_WORDS, gap_cost: float = GAP_COST) -> list[tuple[int, int, int, int]]:
     """Chains of matches in the order of both texts: first and last word (exclusive) in the one and in the other.
 
@@ -139,7 +164,7 @@ def chains(places: np.ndarray, sources: np.ndarray, words: int = SEED_WORDS, gap
     stretch follows the one before it that gives the best total, where each
     word in between costs ``gap_cost``.
     """
-    breaks = np.flatnonzero((np.diff(places - sources) != 0) | (np.diff(places) > words + WINDOW)) + 1
+    breaks = np.flatnonzero(stretch_ends(places, sources, words)) + 1
     first, last = np.append(0, breaks), np.append(breaks, len(places)) - 1
     begin, end = places[first].tolist(), (places[last] + words).tolist()
     source, source_end = sources[first].tolist(), (sources[last] + words).tolist()
@@ -187,59 +212,93 @@ def find_chains(matches: DataFrame, words: int = SEED_WORDS, gap_cost: float = G
             yield from chained(held, np.array([len(held)]))
 
     def chained(table: np.ndarray, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        rows = [(*table[start, :2].tolist(), *found) for start, end in zip([0, *cuts[:-1]], cuts, strict=True)
+        starts = np.append(0, cuts[:-1])
+        breaks = np.append(0, stretch_ends(table[:, 2], table[:, 3], words).cumsum())
+        single = breaks[cuts - 1] == breaks[starts]  # most pairs have one stretch, which is their chain
+        first, last = table[starts[single]], table[cuts[single] - 1]
+        rows = [(*table[start, :2].tolist(), *found) for start, end in zip(starts[~single], cuts[~single], strict=True)
                 for found in chains(table[start:end, 2], table[start:end, 3], words, gap_cost)]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)], names=names)
+        found = np.column_stack([first[:, :3], last[:, 2] + words, first[:, 3], last[:, 3] + words])
+        found = np.concatenate([found, np.array(rows, dtype=np.int64).reshape(-1, len(names))])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in found.T.copy()], names=names)
 
     ordered = matches.select("doc_id", "source_id", "place", "source_place").repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place", "source_place")
     return map_batches(ordered, chain, ", ".join(f"{name} bigint" for name in names))
 
 
-def agreeing(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """Words by which two texts agree from their start, and how many replaced ones are among them; RESUME words must agree after each."""
-    n = min(len(a), len(b))
-    differ = np.append(np.flatnonzero(a[:n] != b[:n]), n)
-    passed = np.append(np.diff(differ) > RESUME, False)
-    replaced = int(passed.argmin())
-    return int(differ[replaced]), replaced
+def agreeing(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words by which texts agree from their start, and how many replaced ones are among them; RESUME words must agree after each.
+
+    Texts are rows, and what fills up the shorter ones differs from all words and from the other side's filling.
+    """
+    places = np.arange(own.shape[1])
+    differ = own != other
+    following = np.where(differ, places, len(places))
+    following = np.minimum.accumulate(following[:, ::-1], axis=1)[:, ::-1]
+    following = np.column_stack([following[:, 1:], np.full(len(own), len(places))])
+    same = (differ & (following - places <= RESUME)).argmax(axis=1)
+    return same, (differ & (places < same[:, None])).sum(axis=1)
+
+
+def in_rows(texts: list[np.ndarray], width: int, filling: int) -> np.ndarray:
+    rows = np.full((len(texts), width), filling, dtype=np.int64)
+    for row, text in zip(rows, texts, strict=True):
+        row[:len(text)] = text
+    return rows
 
 
-def extensions(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """How far two texts stay similar from their start, in words of each, and the changes up to there, for each of CHANGE_COSTS.
+def extensions(texts: list[tuple[np.ndarray, np.ndarray]]) -> list[list[list[int]]]:
+    """How far the two texts of each pair stay similar from their start, in words of each, and the changes up to there, for each of CHANGE_COSTS.
 
     An alignment in a band around the diagonal; of all places where it could end
-    it takes the one with the most words after the cost of changed ones.
+    it takes the one with the most words after the cost of changed ones.  All
+    pairs are aligned together, a word at a time.
     """
-    same, replaced_words = agreeing(a, b)
-    a, b = a[same:], b[same:]
-    best = [(0, 0, 0, 0)] * len(CHANGE_COSTS)
-    width, far = 2 * SHIFT + 1, len(a) + len(b) + 1
-    offsets = np.arange(width)
-    row = np.where(offsets >= SHIFT, offsets - SHIFT, far)
-    padded = np.concatenate([np.full(SHIFT + 1, -1), b, np.full(len(a) + width, -2)])
-    for i in range(1, min(len(a), len(b) + SHIFT) + 1):
-        replaced = row + (padded[i:i + width] != a[i - 1])
-        row = np.minimum(replaced, np.append(row[1:], far) + 1)
+    sizes = np.array([(len(a), len(b)) for a, b in texts])
+    longest, width = int(sizes.max()) + 1, 2 * SHIFT + 1
+    own, other = in_rows([a for a, _ in texts], longest, -3), in_rows([b for _, b in texts], longest, -2)
+    same, replaced_words = agreeing(own, other)
+    places = same[:, None] + np.arange(longest + width)
+    own = np.take_along_axis(own, np.minimum(places, longest - 1), axis=1)
+    other = np.column_stack([np.full((len(texts), SHIFT + 1), -1), np.take_along_axis(other, np.minimum(places, longest - 1), axis=1)])
+    left = sizes[:, 1] - same
+    steps = np.minimum(sizes[:, 0] - same, left + SHIFT)
+    gained, ends = np.zeros((len(texts), len(CHANGE_COSTS))), np.zeros((len(texts), len(CHANGE_COSTS), 3), dtype=np.int64)
+    offsets, far = np.arange(width, dtype=np.int32), 4 * longest
+    rows = np.tile(np.where(offsets >= SHIFT, offsets - SHIFT, far).astype(np.int32), (len(texts), 1))
+    pairs, going = np.arange(len(texts)), np.ones(len(texts), dtype=bool)
+    for i in range(1, int(steps.max()) + 1):
+        going &= steps >= i
+        if 4 * going.sum() < 3 * len(going):
+            pairs, rows, own, other, left, steps = (values[going] for values in (pairs, rows, own, other, left, steps))
+            going = going[going]
+            if not len(pairs):
+                break
+        replaced = rows + (other[:, i:i + width] != own[:, i - 1:i])
+        replaced[:, :-1] = np.minimum(replaced[:, :-1], rows[:, 1:] + 1)
+        rows = replaced
         if i <= SHIFT:
-            row[:SHIFT - i] = far
-            row[SHIFT - i] = i
-        row = np.minimum.accumulate(row - offsets) + offsets
-        reach = row[:max(len(b) - i + SHIFT + 1, 0)]
-        if not len(reach):
-            break
-        k = int(reach.argmin())
-        changes = int(reach[k])
-        for which, cost in enumerate(CHANGE_COSTS):
-            if i - cost * changes > best[which][0]:
-                best[which] = (i - cost * changes, i, i + k - SHIFT, changes)
-        if i - CHANGE_COSTS[0] * changes < best[0][0] - GIVE_UP:
-            break
-    return [(same + i, same + j, replaced_words + changes) for _, i, j, changes in best]
+            rows[:, :SHIFT - i] = far
+            rows[:, SHIFT - i] = i
+        rows = np.minimum.accumulate(rows - offsets, axis=1) + offsets
+        reach = np.where(offsets <= (left - i + SHIFT)[:, None], rows, far)
+        k = reach.argmin(axis=1)
+        changes = reach[np.arange(len(k)), k]
+        gains, best = i - np.outer(changes, CHANGE_COSTS), gained[pairs]
+        at, cost = np.nonzero((gains > best) & going[:, None])
+        gained[pairs[at], cost] = gains[at, cost]
+        ends[pairs[at], cost] = np.column_stack([np.full(len(at), i), i + k[at] - SHIFT, changes[at]])
+        going &= gains[:, 0] >= best[:, 0] - GIVE_UP
+    return (ends + np.column_stack([same, same, replaced_words])[:, None]).tolist()
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Words to insert, delete or replace, in a band around the diagonal; ends that agree are cut off first."""
+    """Words to insert, delete or replace; ends that agree are cut off first.
+
+    A column of the alignment is held as two whole numbers, with a bit for each
+    word of ``a`` at which the distance rises or falls.  Texts that differ over
+    more than BIT_WORDS words are aligned in a band around the diagonal.
+    """
     for _ in range(2):
         n = min(len(a), len(b))
         differ = np.flatnonzero(a[:n] != b[:n])
@@ -247,6 +306,25 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
         a, b = a[cut:][::-1], b[cut:][::-1]
     if not len(a) or not len(b):
         return len(a) + len(b)
+    if max(len(a), len(b)) > BIT_WORDS:
+        return distance_in_band(a, b)
+    places, bit = {}, 1
+    for word in a.tolist():
+        places[word] = places.get(word, 0) | bit
+        bit <<= 1
+    every, last, distance = bit - 1, bit >> 1, len(a)
+    rises, falls = every, 0
+    for word in b.tolist():
+        equal = places.get(word, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal
+        more, less = falls | (every & ~(level | rises)), rises & level
+        distance += bool(more & last) - bool(less & last)
+        more, less, equal = more << 1 | 1, less << 1, equal | falls
+        rises, falls = (less | ~(equal | more)) & every, more & equal & every
+    return distance
+
+
+def distance_in_band(a: np.ndarray, b: np.ndarray) -> int:
     band = abs(len(a) - len(b)) + 32
     width, far = 2 * band + 1, len(a) + len(b)
     offsets = np.arange(width)
@@ -279,8 +357,9 @@ def with_surroundings(found: DataFrame, words: DataFrame, margin: int) -> DataFr
 
 def much_in_common(own: np.ndarray, start: int, end: int, source: np.ndarray, source_start: int, source_end: int) -> bool:
     """Whether enough words around a chain, from ``start`` to ``end`` in one text, also lie around it in the other."""
-    around = own[max(start - LEAST_WORDS, 0):end + LEAST_WORDS]
-    return np.isin(around, source[max(source_start - LEAST_WORDS - SHIFT, 0):source_end + LEAST_WORDS + SHIFT]).sum() >= LEAST_COMMON
+    around = own[max(start - LEAST_WORDS, 0):end + LEAST_WORDS].tolist()
+    others = set(source[max(source_start - LEAST_WORDS - SHIFT, 0):source_end + LEAST_WORDS + SHIFT].tolist())
+    return sum(map(others.__contains__, around)) >= LEAST_COMMON
 
 
 def without_chance_matches(found: DataFrame, words: DataFrame) -> DataFrame:
@@ -305,15 +384,60 @@ def without_chance_matches(found: DataFrame, words: DataFrame) -> DataFrame:
     return map_batches(with_surroundings(found.where(short), words, margin), check, found.schema).union(found.where(~short))
 
 
+def pair_passages(chains: list[dict], passages: list[tuple[int, int, int]], rows: list[tuple]) -> Iterator[list[tuple[np.ndarray, np.ndarray]] | None]:
+    """Add the passages to which the chains of two documents lead to ``rows``; ``passages`` are those found so far.
+
+    Yields the texts before and after a chain, wants their ``extensions`` in return, and yields None at the end.
+    """
+    for row in chains:
+        # A chain inside a passage and at its distance leads to that passage again.
+        if any(a <= row["first"] and row["last"] <= b and abs(row["first"] - row["source_first"] - a + c) <= SHIFT for a, b, c in passages):
+            continue
+        own, source = (np.frombuffer(row[f"near_{x}"], dtype="<u4").astype(np.int64) for x in ("first", "source_first"))
+        skipped, source_skipped = max(row["first"] - MARGIN, 0), max(row["source_first"] - MARGIN, 0)
+        start, end = row["first"] - skipped, row["last"] - skipped
+        source_start, source_end = row["source_first"] - source_skipped, row["source_last"] - source_skipped
+        if not much_in_common(own, start, end, source, source_start, source_end):
+            continue
+        backward, forward = yield [(own[:start][::-1], source[:source_start][::-1]), (own[end:], source[source_end:])]
+        within = None
+        for back, source_back, changed_back, on, source_on, changed_on in dict.fromkeys((*a, *b) for a, b in zip(backward, forward, strict=True)):
+            begin, stop, source_begin, source_stop = start - back, end + on, source_start - source_back, source_end + source_on
+            length = max(stop - begin, source_stop - source_begin)
+            if length < LEAST_WORDS:
+                continue
+            if within is None:
+                within = edit_distance(own[start:end], source[source_start:source_end])
+            similarity = 1 - (within + changed_back + changed_on) / length
+            if similarity >= LEAST_SIMILARITY:
+                span = begin + skipped, stop + skipped, source_begin + source_skipped
+                within_other = any(a <= span[0] and span[1] <= b for a, b, _ in passages)
+                passages.append(span)
+                if not within_other:
+                    rows.append((row["doc_id"], begin + skipped, stop + skipped, row["source_id"], source_begin + source_skipped, source_stop + source_skipped, similarity))
+                break
+    yield None
+
+
+def extend_together(searches: list[Iterator]) -> None:
+    """Run ``pair_passages`` for several pairs of documents, each up to its next chain, and extend these chains at once."""
+    waiting = [(search, texts) for search in searches if (texts := next(search))]
+    while waiting:
+        found = [ends for at in range(0, len(waiting), TOGETHER) for ends in extensions([pair for _, texts in waiting[at:at + TOGETHER] for pair in texts])]
+        waiting = [(search, texts) for i, (search, _) in enumerate(waiting) if (texts := search.send(found[2 * i:2 * i + 2]))]
+
+
 def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Align chains: extend each to where the texts part, and measure how much of the passage agrees."""
     path = scratch_path(docs.sparkSession, "passages")
     found = store_step(found, f"{path}/chains")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [word_grams(split_words(text.as_py()), 1).astype("<u4").tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.binary())], names=["doc_id", "words"])
+        for batch in in_parts(batches, TEXTS):
+            words, starts = text_words(batch.column("text"))
+            words = run_hashes(words, 1).astype("<u4") if len(words) else words
+            parts = [words[start:end].tobytes() for start, end in pairwise(starts.tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(parts, pa.binary())], names=["doc_id", "words"])
 
     hashed = map_batches(of_documents(docs, found, f"{path}/documents"), hashes, "doc_id bigint, words binary")
     words = store_step(hashed, f"{path}/words").dropDuplicates(["doc_id"])
@@ -328,37 +452,14 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = []
         for batch in batches:
-            rows = []
+            rows, pairs = [], []
             for row in batch.to_pylist():
                 if row["number"] == 1:
                     passages = []
-                # A chain inside a passage and at its distance leads to that passage again.
-                if any(a <= row["first"] and row["last"] <= b and abs(row["first"] - row["source_first"] - a + c) <= SHIFT for a, b, c in passages):
-                    continue
-                own, source = (np.frombuffer(row[f"near_{x}"], dtype="<u4").astype(np.int64) for x in ("first", "source_first"))
-                skipped, source_skipped = max(row["first"] - MARGIN, 0), max(row["source_first"] - MARGIN, 0)
-                start, end = row["first"] - skipped, row["last"] - skipped
-                source_start, source_end = row["source_first"] - source_skipped, row["source_last"] - source_skipped
-                if not much_in_common(own, start, end, source, source_start, source_end):
-                    continue
-                backward, forward = extensions(own[:start][::-1], source[:source_start][::-1]), extensions(own[end:], source[source_end:])
-                within = None
-                for (back, source_back, changed_back), (on, source_on, changed_on) in dict.fromkeys(zip(backward, forward, strict=True)):
-                    begin, stop, source_begin, source_stop = start - back, end + on, source_start - source_back, source_end + source_on
-                    length = max(stop - begin, source_stop - source_begin)
-                    if length < LEAST_WORDS:
-                        continue
-                    if within is None:
-                        within = edit_distance(own[start:end], source[source_start:source_end])
-                    similarity = 1 - (within + changed_back + changed_on) / length
-                    if similarity >= LEAST_SIMILARITY:
-                        span = begin + skipped, stop + skipped, source_begin + source_skipped
-                        within_other = any(a <= span[0] and span[1] <= b for a, b, _ in passages)
-                        passages.append(span)
-                        if within_other:
-                            break
-                        rows.append((row["doc_id"], begin + skipped, stop + skipped, row["source_id"], source_begin + source_skipped, source_stop + source_skipped, similarity))
-                        break
+                if row["number"] == 1 or not pairs:  # a pair's chains can go on from the batch before
+                    pairs.append(([], passages, rows))
+                pairs[-1][0].append(row)
+            extend_together([pair_passages(*pair) for pair in pairs])
             if rows:
                 kinds = [pa.int64()] * 6 + [pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=[*names, "similarity"])
@@ -371,12 +472,28 @@ def aligned_passages(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def tied_to_first(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents have, each with the first of these documents and the seed's first place there."""
-    # Partitioned by seed once, for the first documents and the rows to tie to them.  The filter drops nothing; without
-    # it the join would add it on its side alone, and the two would no longer share the shuffle.
-    seeds = seeds.where("seed is not null and doc_id is not null").repartition("seed")
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("latest")).where("source.doc_id < latest")
-    return seeds.join(firsts, "seed").select("seed", "doc_id", F.col("source.doc_id").alias("source_id"), "place", F.col("source.place").alias("source_place"))
+    """The seeds that an earlier document has too, each with the first such document and the seed's first place there.
+
+    Seeds stream through in order, and a task holds no more than a batch.
+    """
+    names = ["seed", "doc_id", "source_id", "place", "source_place"]
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if batch.num_rows:
+                seed, doc_id, place = (column.to_numpy() for column in batch.columns)
+                new = np.append(held is None or seed[0] != held[0], seed[1:] != seed[:-1])
+                first = np.maximum.accumulate(np.where(new, np.arange(len(seed)), -1))  # -1: the seed began in an earlier batch
+                source, source_place = doc_id[first], place[first]
+                if first[0] < 0:
+                    source[first < 0], source_place[first < 0] = held[1:]
+                later = doc_id != source
+                yield pa.RecordBatch.from_arrays([pa.array(column[later]) for column in (seed, doc_id, source, place, source_place)], names=names)
+                held = seed[-1], source[-1], source_place[-1]
+
+    ordered = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
+    return map_batches(ordered, tie, "seed bigint, doc_id bigint, source_id bigint, place int, source_place int")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -393,8 +510,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "seeds")
     repeated = store_step(tied_to_first(document_seeds(docs)), path)
     shipped = spark.sparkContext.broadcast(seed_map(repeated))
-    runs = tied_to_first(document_seeds(docs, lambda words: repeatable_runs(words, shipped.value)))
-    found = find_chains(repeated.where("doc_id != source_id")).union(find_chains(runs.where("doc_id != source_id"), LEAST_WORDS, NO_GAPS))
+    runs = tied_to_first(document_seeds(docs, lambda words, starts: repeatable_runs(words, starts, shipped.value)))
+    found = find_chains(repeated).union(find_chains(runs, LEAST_WORDS, NO_GAPS))
     return aligned_passages(found.distinct(), docs)
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from profilelab.llm.components import connected_components
 from profilelab.llm.exact_copies import bucket_directory, mark_copies
 from profilelab.llm.passages import chains, edit_distance, repeated_passages, without_passages
+from profilelab.llm.shingles import split_words, text_words
 from profilelab.llm.similar_texts import similar_groups
 from tests.llm.conftest import prose
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 
@@ -128,6 +130,19 @@ def test_edit_distance():
         assert edit_distance(a, b) == plain(a.tolist(), b.tolist())
 
 
+def test_edit_distance_of_texts_shifted_far():
+    words = np.arange(300)
+    assert edit_distance(words[:200], words[60:260]) == 120
+
+
+def test_words_of_many_texts():
+    texts = [None, "", "One two", "  two\x0bONE \n", "\x1cone é", "two"]
+    hashes, starts = text_words(pa.array(["left out", *texts]).slice(1))
+    assert np.diff(starts).tolist() == [len(split_words(text)) for text in texts]
+    one, two = hashes[:2]
+    assert hashes[[2, 3, 6]].tolist() == [two, one, two] and len(set(hashes.tolist())) == 4
+
+
 def test_empty_tables(no_docs):
     for job in (mark_copies, similar_groups, repeated_passages):
         assert job(no_docs).count() == 0
